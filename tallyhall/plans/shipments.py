@@ -216,7 +216,8 @@ def read_landing_csv(
     )
     if load_times is None:
         return bronze.withColumn("_ingested_at", F.current_timestamp())
-    return lookup_join(bronze, load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left")
+    timed = lookup_join(bronze, load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left")
+    return timed.select(*names, *LINEAGE_COLUMNS)
 
 
 # --- silver -------------------------------------------------------------------------------
