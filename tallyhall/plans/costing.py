@@ -16,6 +16,7 @@ activity filter.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -196,33 +197,41 @@ def monthly_cost_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def store_monthly_totals(totals: DataFrame, path: str) -> DataFrame:
+    """Store monthly totals at ``path`` partitioned by month (replacing what was there)."""
+    totals.write.mode("overwrite").partitionBy("month").parquet(path)
+    return totals.sparkSession.read.parquet(path)
+
+
 def refresh_recent_months(
     spark: SparkSession, totals: DataFrame, path: str, as_of: dt.date, months: int
 ) -> DataFrame:
     """Replace only the ``months`` latest months up to ``as_of`` in the month-partitioned table at
-    ``path`` with ``totals``; earlier months keep their stored values.
+    ``path`` with the rows of ``totals`` for those months; earlier months keep their stored
+    values and months after ``as_of`` are not loaded.
 
-    Each month of the window is overwritten as a static partition, so a month that has become
-    empty is cleared rather than left stale. Months after ``as_of`` are not loaded. Returns the
-    stored table.
+    The table is registered as an external table over ``path`` and each window month is
+    overwritten as a static partition, so a month that has become empty is cleared instead of
+    keeping stale rows. Returns the stored table.
     """
-    first = (dt.date(as_of.year, as_of.month, 1))
+    first = dt.date(as_of.year, as_of.month, 1)
     window = [_add_months(first, -i) for i in range(months - 1, -1, -1)]
-    name = f"tallyhall_refresh_{abs(hash(path)) % 10**9}"
-    cols = [c for c in totals.columns if c != "month"]
-    spark.catalog.dropTempView(f"{name}_src") if spark.catalog.tableExists(f"{name}_src") else None
-    totals.createOrReplaceTempView(f"{name}_src")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    token = uuid.uuid4().hex[:12]
+    table, source = f"monthly_refresh_{token}", f"monthly_refresh_src_{token}"
+    cols = ", ".join(f"`{c}`" for c in totals.columns if c != "month")
+    totals.createOrReplaceTempView(source)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         for m in window:
+            day = m.isoformat()
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (month = DATE'{m.isoformat()}') "
-                f"SELECT {', '.join(cols)} FROM {name}_src WHERE month = DATE'{m.isoformat()}'"
+                f"INSERT OVERWRITE TABLE {table} PARTITION (month = DATE'{day}') "
+                f"SELECT {cols} FROM {source} WHERE month = DATE'{day}'"
             )
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(f"{name}_src")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(source)
     return spark.read.parquet(path)
 
 
