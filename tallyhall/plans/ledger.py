@@ -23,7 +23,11 @@ PNL_SCOPE = "PYG"
 BALANCE_SCOPE = "BALANCE"
 INTERCO_SCOPE = "INTERCO"
 SNAPSHOT_CONCEPTS = ["CAPEX", "WORKING_CAPITAL"]
-ZERO = F.lit(0).cast("decimal(28,2)")
+MONEY_SUM = "decimal(28,2)"
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def is_actual_pnl() -> Column:
@@ -32,7 +36,7 @@ def is_actual_pnl() -> Column:
 
 def _sum_if(cond: Column, value: str = "amount") -> Column:
     """Sum of ``value`` over rows where ``cond`` holds; 0 when there are none."""
-    return F.coalesce(F.sum(F.when(cond, F.col(value))), ZERO)
+    return F.coalesce(F.sum(F.when(cond, F.col(value))), _zero())
 
 
 def actual_pnl(gl: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def ledger_vs_snapshot_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
     )
     keys = ["company", "concept", "year", "month"]
     filled = grid.join(moves, keys, "left").withColumn(
-        "ledger_month", F.coalesce("ledger_month", ZERO)
+        "ledger_month", F.coalesce("ledger_month", _zero())
     )
     running = year_to_date(
         filled, ["company", "concept"], ["ledger_month"], month_col="month", year_col="year"
@@ -202,7 +206,7 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
     rows = actual_pnl(gl).withColumn("reported", -F.col("amount"))
     lines = rows.groupBy("company", "year").agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("concept").isin(*concepts), F.col("reported"))), ZERO).alias(name)
+            F.coalesce(F.sum(F.when(F.col("concept").isin(*concepts), F.col("reported"))), _zero()).alias(name)
             for name, concepts in PNL_LINES.items()
         ]
     )
@@ -218,8 +222,8 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
     out = lines.join(ledger_snap, ["company", "year"], "left").join(sheet, ["company", "year"], "left")
     out = out.withColumns(
         {
-            "capex": F.coalesce("_sheet_capex", "_ledger_capex", ZERO),
-            "working_capital": F.coalesce("_sheet_working_capital", "_ledger_working_capital", ZERO),
+            "capex": F.coalesce("_sheet_capex", "_ledger_capex", _zero()),
+            "working_capital": F.coalesce("_sheet_working_capital", "_ledger_working_capital", _zero()),
             "gross_margin": F.col("revenue") + F.col("cost_of_sales"),
         }
     )
