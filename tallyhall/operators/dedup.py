@@ -1,8 +1,9 @@
 """Keep one row per key under an explicit ordering.
 
-The winner of each key is chosen by an aggregate (``min_by`` over an orderable struct), not by a
-``row_number`` window. An aggregate combines rows on the map side before the shuffle, so a key that
-holds a large share of the rows (bulk re-sends, exact copies) never lands whole in one task.
+The winner of each key is the first row of a ``row_number()`` window, filtered to rank 1. Spark
+plans this as a group limit on both sides of the shuffle: every map task first keeps only its best
+row per key (``WindowGroupLimit`` in partial mode), so a key that holds a large share of the rows
+(bulk re-sends, exact copies) arrives at its reducer as at most one row per map task, never whole.
 """
 
 from __future__ import annotations
@@ -10,11 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallyhall.functions.columns import ntz_micros
 
 
 @dataclass(frozen=True)
@@ -25,6 +23,12 @@ class Order:
     descending: bool = False
     nulls_last: bool = False
 
+    def expr(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
 
 def desc(column: str, nulls_last: bool = True) -> Order:
     return Order(column, descending=True, nulls_last=nulls_last)
@@ -34,32 +38,6 @@ def asc(column: str, nulls_last: bool = False) -> Order:
     return Order(column, descending=False, nulls_last=nulls_last)
 
 
-def _negated(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampNTZType):
-        return -ntz_micros(col)
-    if isinstance(dtype, T.TimestampType):
-        return -F.unix_micros(col)
-    if isinstance(dtype, T.DateType):
-        return -F.unix_date(col)
-    if isinstance(dtype, T.BooleanType):
-        return -col.cast("int")
-    if isinstance(dtype, T.NumericType):
-        return -col
-    raise TypeError(f"descending order is not supported for {dtype.simpleString()}")
-
-
-def ordering_struct(df: DataFrame, order: Sequence[Order]) -> Column:
-    """A struct whose ascending order is the requested order (nulls placed explicitly)."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
-    for i, o in enumerate(order):
-        col = F.col(o.column)
-        missing = col.isNull() if o.nulls_last else col.isNotNull()
-        value = _negated(col, types[o.column]) if o.descending else col
-        parts += [missing.alias(f"n{i}"), value.alias(f"v{i}")]
-    return F.struct(*parts)
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -68,17 +46,20 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the first row under ``order``.
 
-    With ``tie_break_all`` the whole row breaks remaining ties, so the result is deterministic
-    even when rows of a key agree on every ordering column.
+    With ``tie_break_all`` the remaining columns (ascending, nulls first) break ties, so the result
+    is deterministic even when rows of a key agree on every ordering column.
     """
-    cols = df.columns
-    ordering = ordering_struct(df, order)
+    sort = [o.expr() for o in order]
     if tie_break_all:
-        ordering = F.struct(ordering.alias("o"), F.struct(*cols).alias("row"))
-    winners = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), ordering).alias("_winner"))
-    return winners.select(*[F.col(f"_winner.{c}").alias(c) for c in cols])
+        named = {o.column for o in order} | set(keys)
+        sort += [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` where rows sharing a key are exact copies of each other."""
+    """Keep one row per ``key`` where rows sharing a key are exact copies of each other.
+
+    Implemented as an aggregate, so copies are combined on the map side before the shuffle.
+    """
     return df.dropDuplicates([key])
