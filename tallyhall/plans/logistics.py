@@ -20,7 +20,6 @@ from tallyhall.operators.dedup import asc, desc, latest_per_key
 from tallyhall.operators.numbering import number_rows
 from tallyhall.operators.periods import prior_year
 from tallyhall.plans.shipments import CUSTOMER_ATTRS, report_view, silver_from_source
-from tallyhall.session import freeze
 
 # --- reports over the view ----------------------------------------------------------------
 
@@ -330,4 +329,4 @@ def delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One customer member per id with its latest attributes."""
-    return dim_customer_latest_table(freeze(silver_from_source(spark, source_dir)))
+    return dim_customer_latest_table(silver_from_source(spark, source_dir))

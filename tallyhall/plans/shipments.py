@@ -518,5 +518,9 @@ def shipments_gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The reporting view of the star, built from the raw feed for one report run."""
-    return member_view(freeze(silver_from_source(spark, source_dir)))
+    """The reporting view of the star, built from the raw feed for one report run.
+
+    The view reads silver four times (facts and three member sets); the branches share one
+    deduplicating shuffle, which Spark reuses, so silver is not stored first.
+    """
+    return member_view(silver_from_source(spark, source_dir))
