@@ -16,7 +16,6 @@ activity filter.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tallyhall.operators.joins import lookup_join
 from tallyhall.operators.periods import shift_months, year_to_date, zero_fill
 from tallyhall.session import freeze, new_run_dir
 from tallyhall.sources.tables import read_table
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.warehouse import Warehouse, replace_partitions
 
 REVENUE_HEADING = "REVENUE"
 SHARED_GROUP = "COMUN"
@@ -208,30 +207,13 @@ def refresh_recent_months(
 ) -> DataFrame:
     """Replace only the ``months`` latest months up to ``as_of`` in the month-partitioned table at
     ``path`` with the rows of ``totals`` for those months; earlier months keep their stored
-    values and months after ``as_of`` are not loaded.
-
-    The table is registered as an external table over ``path`` and each window month is
-    overwritten as a static partition, so a month that has become empty is cleared instead of
-    keeping stale rows. Returns the stored table.
+    values and months after ``as_of`` are not loaded. A window month that has become empty is
+    cleared instead of keeping stale rows. Returns the stored table.
     """
     first = dt.date(as_of.year, as_of.month, 1)
     window = [_add_months(first, -i) for i in range(months - 1, -1, -1)]
-    token = uuid.uuid4().hex[:12]
-    table, source = f"monthly_refresh_{token}", f"monthly_refresh_src_{token}"
-    cols = ", ".join(f"`{c}`" for c in totals.columns if c != "month")
-    totals.createOrReplaceTempView(source)
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        for m in window:
-            day = m.isoformat()
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (month = DATE'{day}') "
-                f"SELECT {cols} FROM {source} WHERE month = DATE'{day}'"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(source)
+    rows = totals.where(F.col("month").isin(*[F.lit(m) for m in window]))
+    replace_partitions(rows, path, "month", window)
     return spark.read.parquet(path)
 
 

@@ -7,10 +7,13 @@ table. Parquet overwrite is not atomic: a reader that races a rebuild can see a
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 class Warehouse:
@@ -47,3 +50,50 @@ class Warehouse:
         except AnalysisException:
             return False
         return True
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``.
+
+    ``df`` must only hold rows of those partitions. Partitions with rows are replaced by one
+    dynamic partition overwrite (staged, then moved in at commit); partitions left without rows
+    are cleared by a static overwrite with no rows, through an external catalog table over
+    ``path``. Other partitions are not touched. Writing the same rows again gives the same table.
+    """
+    spark = df.sparkSession
+    if not values:
+        return
+    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    emptied = [v for v in values if v not in present]
+    if not emptied:
+        return
+    token = uuid.uuid4().hex[:12]
+    table, source = f"partitions_{token}", f"partitions_src_{token}"
+    data_cols = [f for f in df.schema.fields if f.name != partition_col]
+    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(source)
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        for v in emptied:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {_sql_literal(v)}) "
+                f"SELECT {cols} FROM {source}"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(source)

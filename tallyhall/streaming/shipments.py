@@ -6,15 +6,15 @@ checkpoint records which files were consumed, and the load log records which loa
 absorbed. A micro-batch replayed after a failure finds its loads already logged and changes
 nothing, so restarting the stream at any point gives the same final table.
 
-The daily delivery counts are maintained from the same batches: the order days touched by a
-batch (old and new versions of its items) are recounted from the new silver and replace their
-previous rows, so re-sent, removed and months-late items update earlier days.
+The daily delivery counts are maintained from the same batches: every order month holding an old
+or new version of a batch's items is recounted from the new silver (reading only those silver
+partitions) and replaces its rows of the daily table, so re-sent, removed and months-late items
+update earlier days.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions import measures as M
 from tallyhall.functions.columns import ratio
-from tallyhall.plans import shipments as S
-from tallyhall.plans.shipment_loads import LOAD_COL, LoadRunner, touched_items, upsert_silver
+from tallyhall.plans.shipment_loads import (
+    LOAD_COL,
+    SILVER_PARTITION,
+    LoadRunner,
+    read_partitioned_silver,
+    upsert_silver_months,
+)
 from tallyhall.sources.load_log import load_times
+from tallyhall.sources.warehouse import replace_partitions
 
 
 def daily_counts(silver: DataFrame) -> DataFrame:
@@ -38,50 +44,41 @@ def daily_counts(silver: DataFrame) -> DataFrame:
 
 
 class SilverStream:
-    """Merges each micro-batch of landed loads into versioned silver (and daily counts)."""
+    """Merges each micro-batch of landed loads into month-partitioned silver (and daily counts)."""
 
     def __init__(self, spark: SparkSession, root: str, with_daily: bool = False):
+        self.spark = spark
         self.runner = LoadRunner(spark, root, loads_per_commit=1_000_000)
+        self.daily_path = f"{root.rstrip('/')}/daily"
         self.with_daily = with_daily
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         loads = load_times(batch, LOAD_COL)
-        todo, version = self.runner.pending(batch, loads)
+        todo, _ = self.runner.pending(batch, loads)
         if not todo:
             return
         rows = self.runner.rows(batch, todo)
-        current = self.runner.table("silver", version) if version else None
-        new_version = f"v-{uuid.uuid4().hex[:12]}"
-        silver = self.runner.write(upsert_silver(current, rows), "silver", new_version)
+        months = upsert_silver_months(self.spark, self.runner.silver_path, rows)
         if self.with_daily:
-            self._update_daily(current, silver, rows, version, new_version)
-        self.runner.log.commit(todo, new_version)
-
-    def _update_daily(self, old_silver, new_silver, rows, version, new_version) -> None:
-        items = touched_items(rows)
-        days = new_silver.join(items, S.ITEM_KEY, "left_semi").select(F.to_date("order_date").alias("order_day"))
-        if old_silver is not None:
-            days = days.unionByName(
-                old_silver.join(items, S.ITEM_KEY, "left_semi").select(F.to_date("order_date").alias("order_day"))
-            )
-        days = days.distinct()
-        recount = daily_counts(
-            new_silver.join(days, F.to_date(new_silver["order_date"]) == days["order_day"], "left_semi")
-        )
-        if version:
-            old_daily = self.runner.table("daily", version)
-            daily = old_daily.join(days, "order_day", "left_anti").unionByName(recount)
-        else:
-            daily = recount
-        self.runner.write(daily, "daily", new_version)
+            self._update_daily(months)
+        self.runner.log.commit(todo, "silver")
+
+    def _update_daily(self, months: list) -> None:
+        """Recount the order days of every silver month the batch replaced (the months holding
+        old or new versions of its items) and replace those months of the daily table."""
+        silver = read_partitioned_silver(self.spark, self.runner.silver_path)
+        touched = silver.where(F.col(SILVER_PARTITION).isin(*[F.lit(m) for m in months]))
+        counts = daily_counts(touched).withColumn("month", F.trunc("order_day", "month"))
+        replace_partitions(counts, self.daily_path, "month", months)
 
     def silver(self) -> DataFrame | None:
-        done = self.runner.log.entries()
-        return self.runner.table("silver", done[-1][1]) if done else None
+        return self.runner.silver()
 
     def daily(self) -> DataFrame | None:
-        done = self.runner.log.entries()
-        return self.runner.table("daily", done[-1][1]) if done else None
+        try:
+            return self.spark.read.parquet(self.daily_path).drop("month")
+        except AnalysisException:
+            return None
 
 
 def start_silver_stream(

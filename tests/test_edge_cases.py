@@ -207,3 +207,32 @@ def test_row_hash_tells_null_from_empty_and_position(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("", None), (None, "")], "x string, y string")
     hashes = [r[0] for r in df.select(row_hash(["x", "y"])).collect()]
     assert len(set(hashes)) == 4
+
+
+def test_replacing_partitions_clears_emptied_ones_and_keeps_the_rest(spark, tmp_path):
+    from tallyhall.sources.warehouse import replace_partitions
+    path = str(tmp_path / "monthly")
+    jan, feb, mar = dt.date(2018, 1, 1), dt.date(2018, 2, 1), dt.date(2018, 3, 1)
+    spark.createDataFrame([("a", jan, 1), ("b", feb, 2), ("c", mar, 3)], "k string, month date, v int") \
+        .write.partitionBy("month").parquet(path)
+    new = spark.createDataFrame([("c", mar, 30)], "k string, month date, v int")
+    replace_partitions(new, path, "month", [feb, mar])
+    got = sorted((r["k"], r["month"], r["v"]) for r in spark.read.parquet(path).collect())
+    assert got == [("a", jan, 1), ("c", mar, 30)]
+    replace_partitions(new, path, "month", [feb, mar])
+    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect()) == [("a", 1), ("c", 30)]
+
+
+def test_silver_upsert_in_place_moves_and_removes_items(spark, tmp_path):
+    from tallyhall.plans import shipment_loads
+    path = str(tmp_path / "silver")
+    first = feed_rows(spark, [item(1), item(2, order="3/5/2018 10:00", ship="3/6/2018 10:00")])
+    shipment_loads.upsert_silver_months(spark, path, first)
+    # Item 1 is re-sent with an April order date; item 2 turns invalid and leaves.
+    second = feed_rows(spark, [item(1, order="4/5/2018 10:00", ship="4/6/2018 10:00", load=LOAD2),
+                               item(2, ship="1/1/2018 10:00", load=LOAD2)])
+    months = shipment_loads.upsert_silver_months(spark, path, second)
+    assert months == [dt.date(2018, 1, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1)]
+    rows = spark.read.parquet(path).collect()
+    assert [(r["order_item_id"], r["order_month"]) for r in rows] == [(1, dt.date(2018, 4, 1))]
+    assert sorted(rows[0].asDict()) == sorted(shipments.SILVER_COLUMNS + ["order_month"])
