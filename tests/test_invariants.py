@@ -161,26 +161,29 @@ def test_customer_dimension_merge_matches_sequential_model(spark, data_root):
     assert got == want
 
 
-def test_fact_merge_equals_rebuild_on_natural_attributes(spark, data_root):
+def test_fact_merge_equals_rebuild_on_natural_attributes(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
-    merged = shipment_loads.fact_shipments_merge(spark, data_dir)
-    rebuilt = shipments.shipments_gold_build(spark, data_dir)
+    feed = spark.read.parquet(f"{data_dir}/shipment_feed.parquet")
+    runner = shipment_loads.LoadRunner(spark, str(tmp_path / "star"), loads_per_commit=7)
+    merged = runner.apply_star(feed)
+    merged_dims = runner.dimensions()
+    silver = shipments.build_silver(feed)
+    star = shipments.build_star(silver)
+    rebuilt_dims = {"customer": star.customers, "product": star.products, "geography": star.geographies,
+                    "shipping_mode": star.modes}
 
-    def natural(fact, root_glob):
-        dims = {}
-        for name, (key, attrs, _) in shipment_loads.DIMENSIONS.items():
-            dims[name] = spark.read.parquet(root_glob(name)).select(key, *attrs)
+    def natural(fact, dims):
         out = fact
         for name, (key, attrs, _) in shipment_loads.DIMENSIONS.items():
             out = out.join(dims[name].select(key, F.struct(*attrs).alias(f"{name}_member")), key).drop(key)
         return out
 
-    # Resolve surrogate keys through the tables each run stored beside its fact.
-    merged_files = merged.inputFiles()[0].rsplit("/fact/", 1)
-    rebuilt_files = rebuilt.inputFiles()[0].rsplit("/gold/", 1)
-    version = merged_files[1].split("/")[0]
-    a = natural(merged, lambda n: f"{merged_files[0]}/dim_{n}/{version}")
-    b = natural(rebuilt, lambda n: f"{rebuilt_files[0]}/gold/dim_{n}")
+    a = natural(merged, merged_dims)
+    b = natural(star.fact, rebuilt_dims)
     cols = sorted(a.columns)
+    assert a.count() == star.fact.count()
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert b.select(cols).exceptAll(a.select(cols)).count() == 0
+    # Every surrogate key points to an existing member.
+    for name, (key, _, _) in shipment_loads.DIMENSIONS.items():
+        assert merged.join(merged_dims[name], key, "left_anti").count() == 0
