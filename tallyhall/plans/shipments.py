@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhall.functions.columns import date_key, parse_us_datetime, snake_case
+from tallyhall.functions.columns import date_key, parse_us_datetime
+from tallyhall.operators.cleaning import (
+    add_lineage,
+    cast_columns,
+    column_names,
+    delivery_delta,
+    keep_columns,
+    normalize_columns,
+    require_keys,
+)
 from tallyhall.operators.dedup import Order, asc, desc, latest_per_key
 from tallyhall.operators.dimensions import build_dimension, calendar
 from tallyhall.operators.joins import lookup_join
@@ -178,13 +187,7 @@ def export_schema() -> T.StructType:
 
 def bronze_column_names(headers: list[str]) -> list[str]:
     """Snake-case column names for export headers; fails when two headers collide."""
-    names = [HEADER_OVERRIDES.get(h, snake_case(h)) for h in headers]
-    seen: dict[str, str] = {}
-    for h, n in zip(headers, names):
-        if n in seen:
-            raise ValueError(f"headers {seen[n]!r} and {h!r} both become {n!r}")
-        seen[n] = h
-    return names
+    return column_names(headers, HEADER_OVERRIDES)
 
 
 def read_landing_csv(
@@ -210,13 +213,12 @@ def read_landing_csv(
         .csv(path)
     )
     names = bronze_column_names([f.name for f in schema.fields])
-    bronze = raw.select(
-        *[F.col(f"`{h}`").alias(n) for h, n in zip(raw.columns, names)],
-        F.col("_metadata.file_name").alias("_source_file"),
-    )
+    bronze = add_lineage(normalize_columns(raw, HEADER_OVERRIDES).select(*names))
     if load_times is None:
-        return bronze.withColumn("_ingested_at", F.current_timestamp())
-    timed = lookup_join(bronze, load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left")
+        return bronze
+    timed = lookup_join(
+        bronze.drop("_ingested_at"), load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left"
+    )
     return timed.select(*names, *LINEAGE_COLUMNS)
 
 
@@ -225,9 +227,9 @@ def read_landing_csv(
 
 def _candidates(bronze: DataFrame) -> DataFrame:
     """Keyed rows with silver's columns still raw, plus parsed dates (drops bulky text early)."""
-    kept = [c for c in SILVER_COLUMNS]
-    return bronze.where(F.col("order_item_id").isNotNull() & F.col("order_id").isNotNull()).select(
-        *kept,
+    keyed = require_keys(bronze, [ITEM_KEY, "order_id"])
+    return keyed.select(
+        *SILVER_COLUMNS,
         parse_us_datetime("order_date").alias("_order_ts"),
         parse_us_datetime("shipping_date").alias("_ship_ts"),
     )
@@ -247,15 +249,20 @@ def winning_versions(bronze: DataFrame) -> DataFrame:
     return winners.withColumn("_verdict", _date_verdict())
 
 
+SILVER_TYPES = {**{c: MONEY_TYPE for c in MONEY_COLUMNS}, **{c: RATE_TYPE for c in RATE_COLUMNS}}
+
+
 def _typed_silver(winners: DataFrame) -> DataFrame:
-    casts = {c: F.col(c).cast(MONEY_TYPE) for c in MONEY_COLUMNS}
-    casts.update({c: F.col(c).cast(RATE_TYPE) for c in RATE_COLUMNS})
-    casts["late_delivery_risk"] = (
-        F.when(F.col("late_delivery_risk") == 1, True).when(F.col("late_delivery_risk") == 0, False)
+    typed = cast_columns(winners, SILVER_TYPES).withColumns(
+        {
+            "late_delivery_risk": F.when(F.col("late_delivery_risk") == 1, True).when(
+                F.col("late_delivery_risk") == 0, False
+            ),
+            "order_date": F.col("_order_ts"),
+            "shipping_date": F.col("_ship_ts"),
+        }
     )
-    casts["order_date"] = F.col("_order_ts")
-    casts["shipping_date"] = F.col("_ship_ts")
-    return winners.withColumns(casts).select(*SILVER_COLUMNS)
+    return keep_columns(typed, SILVER_COLUMNS)
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
@@ -354,9 +361,7 @@ def build_fact(
         {
             "sk_order_date": date_key("order_date"),
             "sk_ship_date": date_key("shipping_date"),
-            "delivery_delta": (
-                F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
-            ).cast("int"),
+            "delivery_delta": delivery_delta(),
         }
     )
     return fact.select(*FACT_COLUMNS)
@@ -442,9 +447,7 @@ def member_view(silver: DataFrame) -> DataFrame:
     view = view.where(F.col("shipping_mode").isNotNull() & F.col("type").isNotNull())
     return view.withColumns(
         {
-            "delivery_delta": (
-                F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
-            ).cast("int"),
+            "delivery_delta": delivery_delta(),
             "sk_customer": F.struct(*[F.col(c) for c in CUSTOMER_ATTRS]),
             "year": F.year("order_date"),
             "month": F.month("order_date"),

@@ -236,3 +236,24 @@ def test_silver_upsert_in_place_moves_and_removes_items(spark, tmp_path):
     rows = spark.read.parquet(path).collect()
     assert [(r["order_item_id"], r["order_month"]) for r in rows] == [(1, dt.date(2018, 4, 1))]
     assert sorted(rows[0].asDict()) == sorted(shipments.SILVER_COLUMNS + ["order_month"])
+
+
+def test_normalize_columns_snake_cases_and_refuses_collisions(spark):
+    from tallyhall.operators.cleaning import normalize_columns
+    df = spark.createDataFrame([(1, 2)], "`Days for shipping (real)` int, `Late_delivery_risk` int")
+    assert normalize_columns(df).columns == ["days_for_shipping_real", "late_delivery_risk"]
+    clash = spark.createDataFrame([(1, 2)], "`Order Id` int, `order-id` int")
+    with pytest.raises(ValueError):
+        normalize_columns(clash)
+
+
+def test_latin1_landing_file_reads_back_unchanged(spark, tmp_path):
+    from tallyhall.operators.cleaning import add_lineage
+    path = tmp_path / "landing.csv"
+    # A made-up landing file with accented place names in ISO-8859-1.
+    path.write_bytes("City,Amount\nSão Paulo,1\nÑandú,2\n".encode("iso-8859-1"))
+    df = spark.read.option("header", True).option("encoding", "ISO-8859-1").schema(
+        "City string, Amount int").csv(str(path))
+    rows = add_lineage(df).collect()
+    assert [r["City"] for r in rows] == ["São Paulo", "Ñandú"]
+    assert {r["_source_file"] for r in rows} == {"landing.csv"}
