@@ -29,18 +29,29 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+# Up to this many rows, numbering runs as one window in one task; the row count is checked first.
+SMALL_ROWS = 50_000
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column | str],
     name: str,
     partition_by: Sequence[str] = (),
     buckets: int | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``name`` = 1..n in ``order`` (ascending, nulls first), restarting per ``partition_by``.
 
-    ``order`` must make rows distinct within a group for the result to be deterministic.
+    ``order`` must make rows distinct within a group for the result to be deterministic. Input of
+    at most ``small_rows`` rows (counted first; pass 0 to skip the check) is numbered by a plain
+    window, which is cheaper than bucketing for small dimensions.
     """
     group_cols = list(partition_by)
+    if small_rows and df.count() <= small_rows:
+        sort = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
+        w = Window.partitionBy(*group_cols).orderBy(*sort)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in group_cols] + [
         F.col(c) if isinstance(c, str) else c for c in order
     ]

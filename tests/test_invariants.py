@@ -19,10 +19,11 @@ def test_dense_numbering_matches_a_global_row_number(spark):
     # Made-up keys with nulls, repeats across buckets and one value holding a third of the rows.
     rows = [(rnd.choice([None, "a", "b", "c"]), i) for i in range(3000)] + [("hot", i) for i in range(1500)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(5)
-    got = number_rows(df, ["k", "v"], "n", buckets=7)
     want = df.withColumn("n", F.row_number().over(Window.orderBy(F.col("k").asc_nulls_first(), "v")))
-    assert got.select("k", "v", "n").exceptAll(want.select("k", "v", F.col("n").cast("long"))).count() == 0
-    assert got.count() == df.count()
+    for small_rows in (0, 10_000):
+        got = number_rows(df, ["k", "v"], "n", buckets=7, small_rows=small_rows)
+        assert got.select("k", "v", "n").exceptAll(want.select("k", "v", F.col("n").cast("long"))).count() == 0
+        assert got.count() == df.count()
 
 
 def test_numbering_within_groups_splits_a_hot_group(spark):
@@ -30,7 +31,7 @@ def test_numbering_within_groups_splits_a_hot_group(spark):
     rows = [("hot", rnd.randint(0, 50), i) for i in range(4000)] + [(None, 1, i) for i in range(50)] + [
         (f"g{i % 9}", rnd.randint(0, 5), i) for i in range(900)]
     df = spark.createDataFrame(rows, "g string, t int, id long")
-    got = number_rows(df, ["t", "id"], "seq", partition_by=["g"], buckets=6)
+    got = number_rows(df, ["t", "id"], "seq", partition_by=["g"], buckets=6, small_rows=0)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
     assert got.select("g", "t", "id", "seq").exceptAll(want).count() == 0
 
