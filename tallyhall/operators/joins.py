@@ -1,4 +1,4 @@
-"""Joins whose strategy depends on a checked size."""
+"""Joins to lookup tables, broadcast only when their size is known to be small."""
 
 from __future__ import annotations
 
@@ -7,23 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension of up to this many rows is broadcast; beyond it the join shuffles both sides and
-# adaptive execution splits skewed keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_small: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to a lookup table on equal ``on`` columns (a null never matches).
 
-    The lookup side is counted first; it is broadcast only when that count is within
-    ``max_broadcast_rows``. Call it with stored or checkpointed lookups so the count is cheap.
+    Pass ``known_small`` only for a lookup whose size is bounded by construction (one row per
+    bucket, per calendar day, per load file); it is then broadcast. Otherwise Spark checks the
+    size itself: the planner broadcasts a stored lookup whose files are under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution switches a shuffle join to
+    a broadcast once the lookup's measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond that both sides are shuffled and
+    skewed keys are split (``spark.sql.adaptive.skewJoin.enabled``).
     """
-    rows = dim.count()
-    side = F.broadcast(dim) if rows <= max_broadcast_rows else dim
+    side = F.broadcast(dim) if known_small else dim
     return fact.join(side, list(on), how)

@@ -200,8 +200,8 @@ def read_landing_csv(
 
     The schema is declared (never inferred) and the header row is checked against it. Headers
     become snake case, ``_source_file`` is the file name, and ``_ingested_at`` is the load time:
-    taken from ``load_times`` (``_source_file``, ``_ingested_at``: one row per file, so bounded
-    by the file count) when given, else the time of this load.
+    taken from ``load_times`` (``_source_file``, ``_ingested_at``, one row per file) when given,
+    else the time of this load.
     """
     schema = export_schema()
     raw = (
@@ -216,8 +216,10 @@ def read_landing_csv(
     bronze = add_lineage(normalize_columns(raw, HEADER_OVERRIDES).select(*names))
     if load_times is None:
         return bronze
+    # One load time per landing file: bounded by the file count, so broadcast.
     timed = lookup_join(
-        bronze.drop("_ingested_at"), load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left"
+        bronze.drop("_ingested_at"), load_times.select("_source_file", "_ingested_at"), ["_source_file"], "left",
+        known_small=True,
     )
     return timed.select(*names, *LINEAGE_COLUMNS)
 
@@ -414,8 +416,9 @@ def star_view(star: Star) -> DataFrame:
         F.col("is_weekend").alias("ship_is_weekend"),
     )
     view = star.fact
-    view = lookup_join(view, order_cal, ["sk_order_date"])
-    view = lookup_join(view, ship_cal, ["sk_ship_date"])
+    # One calendar row per day of the silver span: bounded, so broadcast.
+    view = lookup_join(view, order_cal, ["sk_order_date"], known_small=True)
+    view = lookup_join(view, ship_cal, ["sk_ship_date"], known_small=True)
     view = lookup_join(view, star.customers, ["sk_customer"])
     view = lookup_join(view, star.products, ["sk_product"])
     view = lookup_join(view, star.geographies, ["sk_geography"])
