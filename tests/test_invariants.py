@@ -188,3 +188,36 @@ def test_fact_merge_equals_rebuild_on_natural_attributes(spark, data_root, tmp_p
     # Every surrogate key points to an existing member.
     for name, (key, _, _) in shipment_loads.DIMENSIONS.items():
         assert merged.join(merged_dims[name], key, "left_anti").count() == 0
+
+
+def test_reports_from_the_gold_star_equal_reports_from_silver(spark, small_dir):
+    silver = shipments.silver_from_source(spark, small_dir)
+    from_gold = shipments.star_view(shipments.build_star(silver))
+    from_silver = shipments.member_view(silver)
+    for report in (logistics.late_share_report, logistics.market_region_rollup_report,
+                   logistics.ship_date_kpis_report, logistics.monthly_trend_report):
+        a, b = report(from_gold), report(from_silver)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    kpis_gold = logistics.shipment_kpis_report(from_gold).first()
+    kpis_silver = logistics.shipment_kpis_report(from_silver).first()
+    assert kpis_gold["distinct_customers"] == kpis_silver["distinct_customers"]
+    assert kpis_gold["shipments"] == kpis_silver["shipments"]
+
+
+def test_slice_measures_filters_before_grouping(spark, small_dir):
+    view = logistics.report_view(spark, small_dir)
+    sliced = logistics.slice_measures(view, ["shipping_mode"], where=F.col("year") == 2017)
+    direct = view.where(F.col("year") == 2017).groupBy("shipping_mode").count()
+    got = {r["shipping_mode"]: r["shipments"] for r in sliced.collect()}
+    assert got == {r["shipping_mode"]: r["count"] for r in direct.collect()}
+
+
+def test_drill_across_never_joins_rows_and_keeps_one_sided_groups(spark):
+    from tallyhall.operators.combine import drill_across, union_sources
+    a = spark.createDataFrame([("x", 1), ("x", 2), (None, 5)], "k string, v int")
+    b = spark.createDataFrame([("x", 10), ("y", 20), ("y", 1)], "k string, w int")
+    out = {r["k"]: (r["v"], r["w"]) for r in drill_across(
+        {"a": (a, [F.sum("v").alias("v")]), "b": (b, [F.sum("w").alias("w")])}, ["k"]).collect()}
+    assert out == {"x": (3, 10), "y": (None, 21), None: (5, None)}
+    stacked = union_sources({"north": a, "south": b})
+    assert stacked.count() == 6 and set(stacked.columns) == {"k", "v", "w", "origin"}
