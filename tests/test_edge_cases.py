@@ -257,3 +257,26 @@ def test_latin1_landing_file_reads_back_unchanged(spark, tmp_path):
     rows = add_lineage(df).collect()
     assert [r["City"] for r in rows] == ["São Paulo", "Ñandú"]
     assert {r["_source_file"] for r in rows} == {"landing.csv"}
+
+
+def test_parse_timestamps_and_date_order_filter(spark):
+    from tallyhall.operators.cleaning import parse_timestamps, valid_date_order
+    df = spark.createDataFrame(
+        [("1/5/2018 10:00", "1/5/2018 10:00"), ("1/5/2018 10:00", "1/4/2018 10:00"), ("2/30/2018 1:00", "3/1/2018 1:00")],
+        "o string, s string")
+    kept = valid_date_order(parse_timestamps(df, ["o", "s"]), "o", "s").collect()
+    assert [(r["o"], r["s"]) for r in kept] == [(dt.datetime(2018, 1, 5, 10), dt.datetime(2018, 1, 5, 10))]
+
+
+def test_upserting_loads_one_by_one_equals_the_rebuild(spark):
+    from tallyhall.plans.shipment_loads import upsert_silver
+    loads = [
+        [item(1), item(2), item(3, order=None)],
+        [item(2, ship="1/1/2018 10:00", load=LOAD2), item(4, load=LOAD2), item(1, sales=7.0, load=LOAD2)],
+    ]
+    current = None
+    for rows in loads:
+        current = upsert_silver(current, feed_rows(spark, rows))
+    rebuilt = shipments.build_silver(feed_rows(spark, [r for rows in loads for r in rows]))
+    assert current.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(current).count() == 0
+    assert sorted(r["order_item_id"] for r in current.collect()) == [1, 4]
