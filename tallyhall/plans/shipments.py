@@ -9,6 +9,8 @@ replaces natural keys in the fact with surrogate keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -383,20 +385,34 @@ class Star:
 
 
 def build_star(silver: DataFrame, warehouse: Warehouse | None = None) -> Star:
-    """Calendar, dimensions and fact from silver; stored in ``warehouse.gold`` when given."""
+    """Calendar, dimensions and fact from silver; stored in ``warehouse.gold`` when given.
+
+    The five dimensions are independent, so they are built and stored by concurrent Spark jobs
+    (submitted from a small thread pool); the fact follows once all are stored.
+    """
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         return warehouse.replace(df, "gold", name) if warehouse else freeze(df)
 
-    cal = keep(dim_date(silver), "dim_date")
-    customers = keep(dim_customer(silver), "dim_customer")
-    products = keep(dim_product(silver), "dim_product")
-    geographies = keep(dim_geography(silver), "dim_geography")
-    modes = keep(dim_shipping_mode(silver), "dim_shipping_mode")
-    fact = build_fact(silver, customers, products, geographies, modes)
+    builders = {
+        "dim_date": dim_date,
+        "dim_customer": dim_customer,
+        "dim_product": dim_product,
+        "dim_geography": dim_geography,
+        "dim_shipping_mode": dim_shipping_mode,
+    }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(keep, build(silver), name) for name, build in builders.items()}
+        dims = {name: f.result() for name, f in futures.items()}
+    fact = build_fact(
+        silver, dims["dim_customer"], dims["dim_product"], dims["dim_geography"], dims["dim_shipping_mode"]
+    )
     if warehouse:
         fact = warehouse.replace(fact, "gold", "fact_shipments")
-    return Star(cal, customers, products, geographies, modes, fact)
+    return Star(
+        dims["dim_date"], dims["dim_customer"], dims["dim_product"], dims["dim_geography"],
+        dims["dim_shipping_mode"], fact,
+    )
 
 
 def star_view(star: Star) -> DataFrame:
