@@ -17,18 +17,17 @@ from pyspark.sql import types as T
 
 from tallyhall.functions.columns import date_key, parse_us_datetime
 from tallyhall.operators.cleaning import (
-    add_lineage,
     cast_columns,
     column_names,
     delivery_delta,
     keep_columns,
-    normalize_columns,
     require_keys,
 )
 from tallyhall.operators.dedup import Order, asc, desc, latest_per_key
 from tallyhall.operators.dimensions import build_dimension, calendar
 from tallyhall.operators.joins import lookup_join
 from tallyhall.session import freeze, new_run_dir
+from tallyhall.sources.landing import read_csv
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Warehouse
 
@@ -205,17 +204,8 @@ def read_landing_csv(
     taken from ``load_times`` (``_source_file``, ``_ingested_at``, one row per file) when given,
     else the time of this load.
     """
-    schema = export_schema()
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("encoding", encoding)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    names = bronze_column_names([f.name for f in schema.fields])
-    bronze = add_lineage(normalize_columns(raw, HEADER_OVERRIDES).select(*names))
+    names = bronze_column_names([h for h, _ in EXPORT_COLUMNS])
+    bronze = read_csv(spark, path, export_schema(), encoding, HEADER_OVERRIDES)
     if load_times is None:
         return bronze
     # One load time per landing file: bounded by the file count, so broadcast.
