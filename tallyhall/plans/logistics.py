@@ -20,6 +20,7 @@ from tallyhall.operators.dedup import desc, latest_per_key
 from tallyhall.operators.numbering import number_rows
 from tallyhall.operators.periods import prior_year
 from tallyhall.plans.shipments import CUSTOMER_ATTRS, report_view, silver_from_source
+from tallyhall.session import freeze
 
 # --- reports over the view ----------------------------------------------------------------
 
@@ -245,7 +246,9 @@ def dim_customer_latest_table(silver: DataFrame) -> DataFrame:
         rows, ["customer_id"],
         [desc("order_date"), desc("_ingested_at"), desc("order_item_id")],
     ).select(*CUSTOMER_ATTRS)
-    numbered = number_rows(latest, ["customer_id"], "sk_customer")
+    # One row per customer, far smaller than silver: stored once so that numbering reads it
+    # instead of deduplicating silver again.
+    numbered = number_rows(freeze(latest), ["customer_id"], "sk_customer")
     return numbered.select(F.col("sk_customer").cast("long"), *CUSTOMER_ATTRS)
 
 
