@@ -280,3 +280,13 @@ def test_upserting_loads_one_by_one_equals_the_rebuild(spark):
     rebuilt = shipments.build_silver(feed_rows(spark, [r for rows in loads for r in rows]))
     assert current.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(current).count() == 0
     assert sorted(r["order_item_id"] for r in current.collect()) == [1, 4]
+
+
+def test_prior_year_is_null_when_that_year_is_missing(spark):
+    from tallyhall.operators.periods import prior_year
+    df = spark.createDataFrame(
+        [("m", 2016, 1, 10), ("m", 2018, 1, 30), ("m", 2017, 2, 5), ("m", 2018, 2, 7), (None, 2017, 1, 1),
+         (None, 2018, 1, 2)], "market string, year int, month int, sales int")
+    got = {(r["market"], r["year"], r["month"]): r["sales_prior_year"] for r in prior_year(df, ["market"], "sales").collect()}
+    assert got[("m", 2018, 1)] is None and got[("m", 2018, 2)] == 5 and got[(None, 2018, 1)] == 1
+    assert got[("m", 2016, 1)] is None
