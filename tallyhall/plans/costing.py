@@ -179,6 +179,28 @@ def site_rollup(entries: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_sites_table(entries: DataFrame, sites: DataFrame) -> DataFrame:
+    """Entries whose site has no single company in the mapping sheet, per site: the amounts an
+    allocation would miss until the sheet is fixed. ``listed_companies`` is 0 for a site missing
+    from the sheet and 2 or more for an ambiguous one."""
+    listed = sites.select("site", "company").distinct().groupBy("site").agg(
+        F.count(F.lit(1)).alias("listed_companies")
+    )
+    unmapped = consolidated_entries(entries).join(
+        site_company_map(sites).select("site"), "site", "left_anti"
+    )
+    per_site = unmapped.groupBy("site").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("amount").alias("amount"),
+        F.min("posting_date").alias("first_posting"),
+        F.max("posting_date").alias("last_posting"),
+    )
+    out = per_site.join(listed, "site", "left").withColumn(
+        "listed_companies", F.coalesce(F.col("listed_companies"), F.lit(0).cast("long"))
+    )
+    return out.select("site", "listed_companies", "entries", "amount", "first_posting", "last_posting")
+
+
 def shifted_costs(cube: DataFrame, offsets=(2, 11)) -> DataFrame:
     """Monthly cost restated at fixed month offsets (the retired view used +2 and +11)."""
     costs = cube.where(F.col("cost").isNotNull()).select(*GRAIN, "cost")
@@ -264,6 +286,12 @@ def site_company_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_rollup(inputs.entries, inputs.sites)
 
 
+def unmapped_site_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost entries of sites the mapping sheet leaves out or lists under two companies."""
+    inputs = CostInputs.from_source(spark, source_dir)
+    return unmapped_sites_table(inputs.entries, inputs.sites)
+
+
 def shifted_period_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cost restated at +2 and +11 months."""
     return shifted_costs(_cube(spark, source_dir))

@@ -87,3 +87,11 @@ SHIFTED_PERIOD_COSTS = f"""WITH {_BASE}
 SELECT company, activity, CAST(o.k AS INTEGER) AS "offset", CAST(month + to_months(o.k) AS DATE) AS target_month, cost
 FROM cube, (VALUES (2), (11)) AS o(k)
 WHERE cost IS NOT NULL"""
+
+UNMAPPED_SITE_ENTRIES = f"""WITH {_BASE},
+listed AS (SELECT site, count(*) AS n FROM (SELECT DISTINCT site, company FROM site_companies) GROUP BY site)
+SELECT e.site, coalesce(l.n, 0) AS listed_companies, count(*) AS entries, sum(e.amount) AS amount,
+       min(e.posting_date) AS first_posting, max(e.posting_date) AS last_posting
+FROM entries e LEFT JOIN listed l ON e.site = l.site
+WHERE e.site NOT IN (SELECT site FROM sites)
+GROUP BY e.site, l.n"""

@@ -21,6 +21,7 @@ CASES = [
     (costing.cost_model_refresh, CQ.LOADED_UNIT_COST),
     (costing.site_company_rollup, CQ.SITE_COMPANY_ROLLUP),
     (costing.shifted_period_costs, CQ.SHIFTED_PERIOD_COSTS),
+    (costing.unmapped_site_entries, CQ.UNMAPPED_SITE_ENTRIES),
     (fleet.co2e_by_fuel, FQ.CO2E_BY_FUEL),
     (fleet.fleet_totals_by_region, FQ.FLEET_TOTALS_BY_REGION),
     (fleet.fleet_totals_by_vehicle, FQ.FLEET_TOTALS_BY_VEHICLE),
