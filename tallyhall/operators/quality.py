@@ -79,30 +79,38 @@ def side_by_side(counts: Mapping[str, DataFrame]) -> DataFrame:
 def reconcile_totals(
     source: DataFrame,
     statement: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     count_col: str,
     amount_col: str,
     tolerance: float = 0.001,
 ) -> DataFrame:
     """Compare per-key counts and amounts of two systems.
 
-    ``source`` and ``statement`` each hold one row per key with ``count_col`` and ``amount_col``.
-    ``status``: 'DIFF TRANSACCIONES' when counts differ; else 'DIFF COSTO > 0.1%' when the amount
-    gap is above ``tolerance`` of the statement amount; else 'OK' (so a missing side or a zero
-    statement amount is 'OK'). ``strict_status`` flags 'MISSING SIDE' and 'ZERO BASELINE' first.
+    ``source`` and ``statement`` each hold one row per key (one or more columns) with
+    ``count_col`` and ``amount_col``. ``status``: 'DIFF TRANSACCIONES' when counts differ; else
+    'DIFF COSTO > 0.1%' when the amount gap is above ``tolerance`` of the statement amount; else
+    'OK' (so a missing side or a zero statement amount is 'OK'). ``strict_status`` flags
+    'MISSING SIDE' and 'ZERO BASELINE' first.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     s = source.select(
-        F.col(key).alias("_sk"),
+        *[F.col(k).alias(f"_s_{k}") for k in keys],
+        F.lit(True).alias("_in_source"),
         F.col(count_col).alias(f"source_{count_col}"),
         F.col(amount_col).alias(f"source_{amount_col}"),
     )
     t = statement.select(
-        F.col(key).alias("_tk"),
+        *[F.col(k).alias(f"_t_{k}") for k in keys],
+        F.lit(True).alias("_in_statement"),
         F.col(count_col).alias(f"statement_{count_col}"),
         F.col(amount_col).alias(f"statement_{amount_col}"),
     )
     # Keys are expected non-null; callers leave out rows without a key on both sides.
-    joined = s.join(t, s["_sk"] == t["_tk"], "full_outer")
+    cond = None
+    for k in keys:
+        c = s[f"_s_{k}"] == t[f"_t_{k}"]
+        cond = c if cond is None else cond & c
+    joined = s.join(t, cond, "full_outer")
     sc, tc = F.col(f"source_{count_col}"), F.col(f"statement_{count_col}")
     sa, ta = F.col(f"source_{amount_col}"), F.col(f"statement_{amount_col}")
     gap = F.try_divide(F.abs(sa - ta), ta)
@@ -113,12 +121,12 @@ def reconcile_totals(
         .otherwise(F.lit("OK"))
     )
     strict = (
-        F.when(F.col("_sk").isNull() | F.col("_tk").isNull(), F.lit("MISSING SIDE"))
+        F.when(F.col("_in_source").isNull() | F.col("_in_statement").isNull(), F.lit("MISSING SIDE"))
         .when(ta == 0, F.lit("ZERO BASELINE"))
         .otherwise(status)
     )
     return joined.select(
-        F.coalesce(F.col("_sk"), F.col("_tk")).alias(key),
+        *[F.coalesce(F.col(f"_s_{k}"), F.col(f"_t_{k}")).alias(k) for k in keys],
         sc, tc, sa, ta,
         pct.alias(f"diff_{amount_col}_pct"),
         status.alias("status"),

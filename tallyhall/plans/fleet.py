@@ -127,6 +127,19 @@ def reconciliation(tx: DataFrame, statement: DataFrame) -> DataFrame:
     return reconcile_totals(source, billed, "region", "transactions", "cost")
 
 
+def monthly_reconciliation(tx: DataFrame, statement: DataFrame) -> DataFrame:
+    """The card-statement reconciliation per region and month of the transaction time, as a
+    monthly close checks it."""
+    month = month_start("tx_ts").alias("month")
+    source = tx.where(F.col("region").isNotNull()).groupBy("region", month).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("cost").alias("cost")
+    )
+    billed = statement.where(F.col("region").isNotNull()).groupBy("region", month).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("cost").alias("cost")
+    )
+    return reconcile_totals(source, billed, ["region", "month"], "transactions", "cost")
+
+
 def monthly_emissions(tx: DataFrame) -> DataFrame:
     """Monthly volume, cost, cost per litre and CO2e per region."""
     out = tx.groupBy("region", month_start("tx_ts").alias("month")).agg(
@@ -196,6 +209,11 @@ def fleet_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation(_tx(spark, source_dir), read_table(spark, source_dir, "fuel_card_export"))
 
 
+def fleet_reconciliation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet records reconciled with the card statement per region and month."""
+    return monthly_reconciliation(_tx(spark, source_dir), read_table(spark, source_dir, "fuel_card_export"))
+
+
 def monthly_emissions_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly fuel volume, cost and CO2e per region."""
     return monthly_emissions(_tx(spark, source_dir))

@@ -68,3 +68,21 @@ FROM tx"""
 CLEAN_FUEL_TRANSACTIONS = f"""WITH {_TX}
 SELECT tx_id, tx_ts, region, vehicle_id, fuel_type, litres, cost, km, station
 FROM tx WHERE region IS NOT NULL AND vehicle_id IS NOT NULL"""
+
+FLEET_RECONCILIATION_BY_MONTH = f"""WITH {_TX},
+a AS (SELECT region, CAST(date_trunc('month', tx_ts) AS DATE) AS month, count(*) AS n, sum(cost) AS c
+      FROM tx WHERE region IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT region, CAST(date_trunc('month', tx_ts) AS DATE) AS month, count(*) AS n, sum(cost) AS c
+      FROM fuel_card_export WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.region, b.region) AS region, coalesce(a.month, b.month) AS month,
+       a.n AS source_transactions, b.n AS statement_transactions, a.c AS source_cost, b.c AS statement_cost,
+       round((a.c - b.c) * 100 / nullif(b.c, 0), 2) AS diff_cost_pct,
+       CASE WHEN a.n <> b.n THEN 'DIFF TRANSACCIONES'
+            WHEN abs(a.c - b.c) / nullif(b.c, 0) > 0.001 THEN 'DIFF COSTO > 0.1%'
+            ELSE 'OK' END AS status,
+       CASE WHEN a.region IS NULL OR b.region IS NULL THEN 'MISSING SIDE'
+            WHEN b.c = 0 THEN 'ZERO BASELINE'
+            WHEN a.n <> b.n THEN 'DIFF TRANSACCIONES'
+            WHEN abs(a.c - b.c) / nullif(b.c, 0) > 0.001 THEN 'DIFF COSTO > 0.1%'
+            ELSE 'OK' END AS strict_status
+FROM a FULL OUTER JOIN b ON a.region = b.region AND a.month = b.month"""

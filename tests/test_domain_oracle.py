@@ -27,6 +27,7 @@ CASES = [
     (fleet.fleet_totals_by_vehicle, FQ.FLEET_TOTALS_BY_VEHICLE),
     (fleet.fuel_efficiency_anomalies, FQ.FUEL_EFFICIENCY_ANOMALIES),
     (fleet.fleet_reconciliation, FQ.FLEET_RECONCILIATION),
+    (fleet.fleet_reconciliation_by_month, FQ.FLEET_RECONCILIATION_BY_MONTH),
     (fleet.monthly_emissions_by_region, FQ.MONTHLY_EMISSIONS_BY_REGION),
     (fleet.check_missing_fleet_keys, FQ.MISSING_FLEET_KEYS),
     (fleet.fuel_purchases_load, FQ.CLEAN_FUEL_TRANSACTIONS),
