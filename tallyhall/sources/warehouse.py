@@ -11,7 +11,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,14 +42,6 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
-        """True when the table has been written (a readable Parquet dataset is there)."""
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-        except AnalysisException:
-            return False
-        return True
-
 
 def _sql_literal(value) -> str:
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
