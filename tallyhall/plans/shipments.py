@@ -269,12 +269,13 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     return _typed_silver(winners.where(F.col("_verdict").isNull()))
 
 
-def rejected_rows(bronze: DataFrame) -> DataFrame:
+def rejected_rows(bronze: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Every bronze row that does not become a silver row, with the reason.
 
     ``null_key``: no order_item_id or order_id. ``superseded``: another version of the item won
     (for identical rows, all but one). ``bad_date`` / ``ship_before_order``: the winning version
-    fails the date rules. Input rows = silver rows + rejected rows.
+    fails the date rules. Input rows = silver rows + rejected rows. ``winners`` may pass the
+    result of ``winning_versions(bronze)`` when it is already computed.
     """
     out_cols = ["order_item_id", "_source_file", "_ingested_at", "reason"]
     no_key = bronze.where(F.col("order_item_id").isNull() | F.col("order_id").isNull()).select(
@@ -282,8 +283,10 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     )
     cand = _candidates(bronze)
     row = F.struct(*[F.col(c) for c in cand.columns])
-    winners = latest_per_key(cand, [ITEM_KEY], SILVER_ORDER).select(
-        ITEM_KEY, F.struct(*[F.col(c) for c in cand.columns]).alias("_winner"), _date_verdict().alias("_verdict")
+    if winners is None:
+        winners = winning_versions(bronze)
+    winners = winners.select(
+        ITEM_KEY, F.struct(*[F.col(c) for c in cand.columns]).alias("_winner"), "_verdict"
     )
     tagged = cand.join(winners, ITEM_KEY).withColumn("_is_winner", row == F.col("_winner"))
     superseded = tagged.where(~F.col("_is_winner")).select(
@@ -487,8 +490,10 @@ def shipments_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of feed rows that do not become silver rows, written beside silver."""
     wh = Warehouse(spark, new_run_dir(spark, "shipments"))
     bronze = read_table(spark, source_dir, "shipment_feed")
-    wh.replace(build_silver(bronze), "silver", "shipments")
-    return wh.replace(rejected_rows(bronze), "silver", "shipments_rejected")
+    # The winning versions feed both tables, so the feed is deduplicated once.
+    winners = freeze(winning_versions(bronze))
+    wh.replace(_typed_silver(winners.where(F.col("_verdict").isNull())), "silver", "shipments")
+    return wh.replace(rejected_rows(bronze, winners), "silver", "shipments_rejected")
 
 
 def _gold_dimension(spark: SparkSession, source_dir: str, build, name: str) -> DataFrame:
