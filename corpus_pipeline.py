@@ -11,7 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.llm import packing, quality_ranking, quality_rules
+from tallyhall.llm import (
+    packing,
+    quality_ranking,
+    quality_rules,
+    repeated_passages,
+    shingle_join,
+)
 from tallyhall.llm.storage import stored
 from tallyhall.sources.tables import read_table
 
@@ -27,14 +33,27 @@ def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality_ranking.keep_ranked(docs, ranking)
 
 
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return shingle_join.keep_one_of_each(docs, n=5, percent=80)
+
+
+def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut out passages that an earlier document already has."""
+    return repeated_passages.keep_first_passages(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, path)
 
 
 STAGES = [
     ("quality rules", rule_filter),
     ("quality ranking", quality_filter),
+    ("near copies", one_of_near_copies),
+    ("repeated passages", first_passages),
     ("packing", pack),
 ]
 
