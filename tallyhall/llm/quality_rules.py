@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.llm.storage import where_measured
 from tallyhall.sources.tables import read_table
 
 #: White space that separates words: the space and the control characters from tab to return.
@@ -144,7 +145,7 @@ def passes(policy: Policy, failed: str = "failed") -> Column:
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents that pass ``policy``, with the columns they came with."""
-    return quality_ledger(docs).where(passes(policy)).select("row.*")
+    return where_measured(quality_ledger(docs), passes(policy)).select("row.*")
 
 
 def ablation(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -15,7 +15,7 @@ stretches that agree in part.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -215,7 +215,7 @@ def remaining_texts(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 rows = [
-                    (None if doc_id == 2**63 - 1 else doc_id, *without(text, spans or []))
+                    (None if doc_id == 2**63 - 1 else doc_id, *without(text, spans))
                     for doc_id, text, spans in zip(*(c.to_pylist() for c in part.columns), strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -230,10 +230,10 @@ def remaining_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def without(text: bytes, spans: list[dict]) -> tuple[bytes, int, int, int]:
+def without(text: bytes, spans: Sequence[dict] | None) -> tuple[bytes, int, int, int]:
     """The bytes of ``text`` outside all windows of ``spans``; its length, and how many bytes and
     separate stretches are gone."""
-    if not spans:
+    if spans is None or not len(spans):
         return text, len(text), 0, 0
     edges = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(edges, [s["place"] for s in spans], 1)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall.session import new_run_dir
 
@@ -16,3 +17,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, label)}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def where_measured(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark moves a plain filter below the projections that make its columns and repeats their whole
+    expressions in it. It moves none past a row number, so here each column is computed once.
+    """
+    numbered = df.withColumn("row_number_", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("row_number_") >= 0)).drop("row_number_")
