@@ -25,7 +25,7 @@ from tallyhall.sources.tables import read_table
 FRAGMENTS = 4
 #: N-grams in at least this share of documents come last in the global order. Their number is at
 #: most the mean set size divided by this.
-COMMON = 1e-3
+COMMON = 1e-4
 #: N-grams that a worker collects before it counts those that it has seen twice.
 COUNTED = 1 << 22
 REMEMBERED_WORDS = 300_000
@@ -189,13 +189,21 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int, differences: bool
     counted = both.select(
         "a", "b", "size_a", "size_b", "fragment",
         F.size(F.array_intersect("part_a", "part_b")).alias("common"),
-        *([F.array_except("part_a", "part_b").alias("own"),
-           F.array_except("part_b", "part_a").alias("other")] if differences else []),
+        *([F.array_except("part_a", "part_b").alias("own"), "part_a", "part_b"]
+          if differences else []),
     )
+    if differences:  # no fragment needs to send more than the whole set may use
+        limit = (F.floor(F.col("size_a") * (100 - percent) / percent) + 1).cast("int")
+        counted = counted.withColumns({
+            "own": F.slice("own", 1, limit),
+            "other": F.when(
+                F.size("own") < limit, F.slice(F.array_except("part_b", "part_a"), 1, limit)
+            ).otherwise(F.array().cast("array<bigint>")),
+        }).drop("part_a", "part_b")
     # Rows that repeat a document repeat all of its fragments, which the row count evens out.
     common = F.sum("common") * FRAGMENTS / F.count("*")
     total = F.max("size_a") + F.max("size_b")
-    room = F.floor(F.max("size_a") * (100 - percent) / percent) + 1
+    room = (F.floor(F.max("size_a") * (100 - percent) / percent) + 1).cast("int")
     by_fragment = F.array_sort(F.collect_set(F.struct("fragment", "own", "other")))
     apart = F.concat(
         F.flatten(F.transform(by_fragment, lambda f: f["own"])),
@@ -203,7 +211,7 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int, differences: bool
     )
     return counted.groupBy("a", "b").agg(
         (100 * common >= percent * (total - common)).alias("linked"),
-        *([F.slice(apart, 1, room.cast("int")).alias("apart")] if differences else []),
+        *([F.slice(apart, 1, room).alias("apart")] if differences else []),
     )
 
 
