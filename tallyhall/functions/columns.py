@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of the export's date columns: month/day/year hour:minute, e.g. 2/3/2018 1:05.
-US_DATETIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_DATETIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 _EPOCH_NTZ = dt.datetime(1970, 1, 1)
 

@@ -52,7 +52,7 @@ def missing_key_share(df: DataFrame, id_col: str, cols: Mapping[str, str]) -> Da
         cond = F.col(c).isNull()
         any_missing = cond if any_missing is None else any_missing | cond
     counted = df.agg(
-        F.count_distinct(id_col).alias("transactions"),
+        F.count(id_col).alias("transactions"),
         *parts,
         F.count_if(any_missing).alias("missing_either"),
     )

@@ -123,7 +123,7 @@ def ytd_table(cube: DataFrame) -> DataFrame:
 def allocation_table(ytd: DataFrame, groups: DataFrame) -> DataFrame:
     """Weights and allocated shared overhead per (company, activity, month), year to date."""
     shared = shared_activities(groups).withColumn("_shared", F.lit(True))
-    flagged = ytd.join(F.broadcast(shared), "activity", "left").withColumn(
+    flagged = ytd.join(shared, "activity", "left").withColumn(
         "_shared", F.coalesce(F.col("_shared"), F.lit(False))
     )
     company_month = Window.partitionBy("company", "month")
@@ -163,7 +163,7 @@ def site_rollup(entries: DataFrame, sites: DataFrame) -> DataFrame:
     )
     is_revenue = F.col("heading") == F.lit(REVENUE_HEADING)
     grouped = mapped.groupBy("company", "month").agg(
-        F.count_distinct("entry_id").alias("entries"),
+        F.count("entry_id").alias("entries"),
         F.sum(F.when(is_revenue, F.col("amount")).otherwise(F.lit(0))).alias("_revenue"),
         F.sum(F.when(~is_revenue, F.col("amount")).otherwise(F.lit(0))).alias("_cost"),
         F.sum("amount").alias("_all"),
@@ -303,7 +303,7 @@ def refresh_cost_model(spark: SparkSession, inputs: CostInputs, root: str) -> Da
     wh = Warehouse(spark, root)
     entries = wh.replace(consolidated_entries(inputs.entries), "cost", "entries")
     mapping = site_company_map(inputs.sites)
-    wh.replace(entries.join(F.broadcast(mapping), "site", "left_anti"), "cost", "unmapped_entries")
+    wh.replace(entries.join(mapping, "site", "left_anti"), "cost", "unmapped_entries")
     stored = CostInputs(entries, inputs.volumes, inputs.sites, inputs.groups)
     cube = wh.replace(monthly_cube(stored), "cost", "monthly_cube")
     ytd = wh.replace(ytd_table(cube), "cost", "ytd")

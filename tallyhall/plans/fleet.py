@@ -61,7 +61,7 @@ def co2e_by_fuel_table(tx: DataFrame) -> DataFrame:
 
 def _totals(by: str) -> list[Column]:
     return [
-        F.count_distinct("tx_id").alias("transactions"),
+        F.count("tx_id").alias("transactions"),
         F.sum("litres").alias("litres"),
         F.sum("cost").alias("cost"),
         F.sum("km").alias("km"),

@@ -199,7 +199,9 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
 
     gross_margin = revenue + cost_of_sales; ebitda = gross_margin + operating_expense;
     ebit = ebitda + depreciation + other_ebit (accounts mapped straight to EBIT);
-    net_income = ebit + financial_result + income_tax. Free cash flow = ebitda + income_tax -
+    net_income = ebit + financial_result + income_tax + unmapped, where ``unmapped`` holds all
+    profit and loss entries whose account has no line above, so that net income is minus the sum
+    of the ledger's actual entries. Free cash flow = ebitda + income_tax -
     capex - working_capital, where capex and working capital are the year's sheet values, or the
     ledger's actual movements of those concepts when the sheet has no value.
     """
@@ -208,8 +210,10 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
         *[
             F.coalesce(F.sum(F.when(F.col("concept").isin(*concepts), F.col("reported"))), _zero()).alias(name)
             for name, concepts in PNL_LINES.items()
-        ]
+        ],
+        F.sum("reported").alias("_all"),
     )
+    lines = lines.withColumn("unmapped", F.col("_all") - sum(F.col(name) for name in PNL_LINES))
     ledger_snap = (
         gl.where((F.col("book") == F.lit(ACTUAL_BOOK)) & F.col("concept").isin(*SNAPSHOT_CONCEPTS))
         .groupBy("company", F.year("entry_date").alias("year"))
@@ -229,14 +233,14 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
     )
     out = out.withColumn("ebitda", F.col("gross_margin") + F.col("operating_expense"))
     out = out.withColumn("ebit", F.col("ebitda") + F.col("depreciation") + F.col("other_ebit"))
-    out = out.withColumn("net_income", F.col("ebit") + F.col("financial_result") + F.col("income_tax"))
+    out = out.withColumn("net_income", F.col("ebit") + F.col("financial_result") + F.col("income_tax") + F.col("unmapped"))
     out = out.withColumn(
         "free_cash_flow",
         F.col("ebitda") + F.col("income_tax") - F.col("capex") - F.col("working_capital"),
     )
     return out.select(
         "company", "year", "revenue", "cost_of_sales", "gross_margin", "operating_expense", "ebitda",
-        "depreciation", "other_ebit", "ebit", "financial_result", "income_tax", "net_income", "capex",
+        "depreciation", "other_ebit", "ebit", "financial_result", "income_tax", "unmapped", "net_income", "capex",
         "working_capital", "free_cash_flow",
     )
 

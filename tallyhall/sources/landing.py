@@ -17,6 +17,7 @@ def read_csv(
     encoding: str = "ISO-8859-1",
     header_overrides: Mapping[str, str] | None = None,
     lineage: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV files under ``path`` with a declared schema.
 
@@ -24,6 +25,9 @@ def read_csv(
     row fails the load rather than being silently nulled. Columns are renamed to snake case
     (``header_overrides`` win; a collision fails). With ``lineage`` each row gets its file name
     as ``_source_file`` and the load time as ``_ingested_at``.
+
+    Quoted text keeps commas, backslashes and doubled quotes. Text with line breaks needs
+    ``multi_line``, with which one task reads a whole file instead of a part of it.
     """
     raw = (
         spark.read.schema(schema)
@@ -31,6 +35,8 @@ def read_csv(
         .option("enforceSchema", False)
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .csv(path)
     )
     named = normalize_columns(raw, header_overrides)

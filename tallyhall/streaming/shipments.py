@@ -1,10 +1,8 @@
 """Continuous shipment ingestion with Structured Streaming.
 
-Landed loads are read as a file stream; each micro-batch is merged into silver with the same
-upsert as the batch jobs (``shipment_loads.upsert_silver``). Progress is kept twice: the stream's
-checkpoint records which files were consumed, and the load log records which loads silver has
-absorbed. A micro-batch replayed after a failure finds its loads already logged and changes
-nothing, so restarting the stream at any point gives the same final table.
+Landed loads are read as a file stream; each micro-batch is kept in bronze and its items are merged
+into silver. The stream's checkpoint records which files were consumed. A micro-batch repeated after
+a failure replaces its own rows, so restarting the stream at any point gives the same final table.
 
 The daily delivery counts are maintained from the same batches: every order month holding an old
 or new version of a batch's items is recounted from the new silver (reading only those silver
@@ -21,15 +19,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions import measures as M
-from tallyhall.functions.columns import ratio
+from tallyhall.functions.columns import month_start, ratio
+from tallyhall.plans import shipments as S
 from tallyhall.plans.shipment_loads import (
-    LOAD_COL,
     SILVER_PARTITION,
-    LoadRunner,
     read_partitioned_silver,
-    upsert_silver_months,
+    silver_month_changes,
+    touched_items,
 )
-from tallyhall.sources.load_log import load_times
 from tallyhall.sources.warehouse import replace_partitions
 
 
@@ -44,35 +41,89 @@ def daily_counts(silver: DataFrame) -> DataFrame:
 
 
 class SilverStream:
-    """Merges each micro-batch of landed loads into month-partitioned silver (and daily counts)."""
+    """Merges each micro-batch of landed rows into month-partitioned silver (and daily counts).
+
+    Every row is first kept in bronze, under the number of its batch. The batch's items are then
+    decided anew from all of their versions there, so it doesn't matter how a load is split over
+    files and batches, or in which order loads arrive. A batch that is repeated replaces its own
+    rows and comes to the same result.
+
+    Replacing months isn't atomic: a stop in between can leave a month without its rows. The months
+    are therefore recorded before they are replaced; a later batch that finds months recorded but
+    not finished builds those from bronze first.
+    """
 
     def __init__(self, spark: SparkSession, root: str, with_daily: bool = False):
         self.spark = spark
-        self.runner = LoadRunner(spark, root, loads_per_commit=1_000_000)
-        self.daily_path = f"{root.rstrip('/')}/daily"
+        root = root.rstrip("/")
+        self.silver_path, self.daily_path = f"{root}/silver", f"{root}/daily"
+        self.bronze_path, self.journal_path = f"{root}/bronze", f"{root}/_months"
         self.with_daily = with_daily
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        loads = load_times(batch, LOAD_COL)
-        todo, _ = self.runner.pending(batch, loads)
-        if not todo:
+        self.finish_interrupted()
+        (
+            batch.withColumn("_batch", F.lit(epoch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch").parquet(self.bronze_path)
+        )
+        landed = self.bronze()
+        items = touched_items(landed.where(F.col("_batch") == epoch_id))
+        versions = landed.drop("_batch").join(items, S.ITEM_KEY, "left_semi")
+        current = read_partitioned_silver(self.spark, self.silver_path)
+        rows, months = silver_month_changes(current, versions)
+        self._replace(rows, months, epoch_id)
+
+    def bronze(self) -> DataFrame:
+        return self.spark.read.parquet(self.bronze_path)
+
+    def _replace(self, rows: DataFrame, months: list, epoch_id: int) -> None:
+        self._record(months, epoch_id, False)
+        replace_partitions(rows, self.silver_path, SILVER_PARTITION, months)
+        if self.with_daily:
+            self._update_daily(months)
+        self._record(months, epoch_id, True)
+
+    def _record(self, months: list, epoch_id: int, done: bool) -> None:
+        """Note the state of a batch's months (a small file of its own)."""
+        if months:
+            rows = [(epoch_id, m, done) for m in months]
+            journal = self.spark.createDataFrame(rows, "epoch long, month date, done boolean")
+            journal.coalesce(1).write.mode("append").parquet(self.journal_path)
+
+    def finish_interrupted(self) -> None:
+        """Rebuild from bronze the months that a stopped batch was replacing."""
+        try:
+            journal = self.spark.read.parquet(self.journal_path)
+        except AnalysisException:
+            return
+        unfinished = (
+            journal.groupBy("epoch", "month").agg(F.max("done").alias("done")).where("not done").collect()
+        )
+        if not unfinished:
             return
-        rows = self.runner.rows(batch, todo)
-        months = upsert_silver_months(self.spark, self.runner.silver_path, rows)
+        months = sorted({r["month"] for r in unfinished})
+        silver = S.build_silver(self.bronze().drop("_batch")).withColumn(
+            SILVER_PARTITION, month_start("order_date")
+        )
+        rows = silver.where(F.col(SILVER_PARTITION).isin(*[F.lit(m) for m in months]))
+        replace_partitions(rows, self.silver_path, SILVER_PARTITION, months)
         if self.with_daily:
             self._update_daily(months)
-        self.runner.log.commit(todo, "silver")
+        for epoch in {r["epoch"] for r in unfinished}:
+            self._record([r["month"] for r in unfinished if r["epoch"] == epoch], epoch, True)
 
     def _update_daily(self, months: list) -> None:
         """Recount the order days of every silver month the batch replaced (the months holding
         old or new versions of its items) and replace those months of the daily table."""
-        silver = read_partitioned_silver(self.spark, self.runner.silver_path)
+        silver = read_partitioned_silver(self.spark, self.silver_path)
         touched = silver.where(F.col(SILVER_PARTITION).isin(*[F.lit(m) for m in months]))
         counts = daily_counts(touched).withColumn("month", F.trunc("order_day", "month"))
         replace_partitions(counts, self.daily_path, "month", months)
 
     def silver(self) -> DataFrame | None:
-        return self.runner.silver()
+        current = read_partitioned_silver(self.spark, self.silver_path)
+        return None if current is None else current.select(*S.SILVER_COLUMNS)
 
     def daily(self) -> DataFrame | None:
         try:

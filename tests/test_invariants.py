@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyhall.functions.columns import parse_us_datetime
 from tallyhall.operators.numbering import number_rows
-from tallyhall.plans import logistics, scoring, shipment_loads, shipments
+from tallyhall.plans import ledger, logistics, scoring, shipment_loads, shipments
+from tallyhall.sources.landing import read_csv
+from tallyhall.streaming.shipments import SilverStream
 
 
 def test_dense_numbering_matches_a_global_row_number(spark):
@@ -19,10 +24,9 @@ def test_dense_numbering_matches_a_global_row_number(spark):
     rows = [(rnd.choice([None, "a", "b", "c"]), i) for i in range(3000)] + [("hot", i) for i in range(1500)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(5)
     want = df.withColumn("n", F.row_number().over(Window.orderBy(F.col("k").asc_nulls_first(), "v")))
-    for small_rows in (0, 10_000):
-        got = number_rows(df, ["k", "v"], "n", buckets=7, small_rows=small_rows)
-        assert got.select("k", "v", "n").exceptAll(want.select("k", "v", F.col("n").cast("long"))).count() == 0
-        assert got.count() == df.count()
+    got = number_rows(df, ["k", "v"], "n", buckets=7)
+    assert got.select("k", "v", "n").exceptAll(want.select("k", "v", F.col("n").cast("long"))).count() == 0
+    assert got.count() == df.count()
 
 
 def test_numbering_within_groups_splits_a_hot_group(spark):
@@ -30,7 +34,7 @@ def test_numbering_within_groups_splits_a_hot_group(spark):
     rows = [("hot", rnd.randint(0, 50), i) for i in range(4000)] + [(None, 1, i) for i in range(50)] + [
         (f"g{i % 9}", rnd.randint(0, 5), i) for i in range(900)]
     df = spark.createDataFrame(rows, "g string, t int, id long")
-    got = number_rows(df, ["t", "id"], "seq", partition_by=["g"], buckets=6, small_rows=0)
+    got = number_rows(df, ["t", "id"], "seq", partition_by=["g"], buckets=6)
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")).cast("long"))
     assert got.select("g", "t", "id", "seq").exceptAll(want).count() == 0
 
@@ -220,3 +224,50 @@ def test_drill_across_never_joins_rows_and_keeps_one_sided_groups(spark):
     assert out == {"x": (3, 10), "y": (None, 21), None: (5, None)}
     stacked = union_sources({"north": a, "south": b})
     assert stacked.count() == 6 and set(stacked.columns) == {"k", "v", "w", "origin"}
+
+
+def test_stream_keeps_split_and_late_loads(spark, small_dir, tmp_path):
+    """A load in several batches, loads in reverse order, and a month lost halfway all end in the
+    same silver as a full build."""
+    feed = spark.read.parquet(f"{small_dir}/shipment_feed.parquet")
+    feed = feed.where("_ingested_at < '2015-08-01'").cache()
+    sink = SilverStream(spark, str(tmp_path / "state"))
+    halves = F.pmod(F.xxhash64("order_item_id", "sales"), F.lit(2))
+    times = [r[0] for r in feed.select("_ingested_at").distinct().orderBy(F.desc("_ingested_at")).collect()]
+    batches = [feed.where((F.col("_ingested_at") == t) & (halves == h)) for t in times[:2] for h in (0, 1)]
+    batches.append(feed.where(F.col("_ingested_at") < times[1]))
+    for i, batch in enumerate(batches):
+        sink.process(batch, i)
+    expected = Counter(tuple(r) for r in shipments.build_silver(feed).collect())
+    assert Counter(tuple(r) for r in sink.silver().collect()) == expected
+
+    month = sorted((tmp_path / "state" / "silver").glob("*=*"))[0]
+    sink._record([dt.date.fromisoformat(month.name.split("=")[1])], 99, False)
+    empty = spark.read.parquet(str(month)).limit(0)
+    empty.write.mode("overwrite").parquet(str(month))
+    sink.finish_interrupted()
+    assert Counter(tuple(r) for r in sink.silver().collect()) == expected
+    assert sink.bronze().count() == feed.count()
+
+
+def test_csv_keeps_quotes_commas_backslashes_and_line_breaks(spark, tmp_path):
+    said = ['say "hi"', '19" rack, black', "a\\b", "two\nlines", '"']
+    (tmp_path / "x.csv").write_text(
+        "Id,Note\n" + "".join(f'{i},"{s.replace(chr(34), chr(34) * 2)}"\n' for i, s in enumerate(said))
+    )
+    rows = read_csv(
+        spark, str(tmp_path), T.StructType.fromDDL("Id int, Note string"), lineage=False, multi_line=True
+    )
+    assert [r["note"] for r in rows.orderBy("id").collect()] == said
+
+
+def test_dates_with_a_trailing_line_break_are_rejected(spark):
+    df = spark.createDataFrame([("2/3/2018 1:05",), ("2/3/2018 1:05\n",)], "d string")
+    assert df.where(parse_us_datetime("d").isNotNull()).count() == 1
+
+
+def test_net_income_is_minus_all_actual_profit_and_loss_entries(spark, small_dir):
+    gl = spark.read.parquet(f"{small_dir}/gl_entries.parquet")
+    sheets = spark.read.parquet(f"{small_dir}/ytd_sheets.parquet")
+    reported = ledger.pnl_statement_table(gl, sheets).agg(F.sum("net_income")).first()[0]
+    assert reported == -ledger.actual_pnl(gl).agg(F.sum("amount")).first()[0]

@@ -46,7 +46,8 @@ def test_pnl_statement_lines_and_free_cash_flow(spark):
     r = ledger.pnl_statement_table(gl(spark, rows), sheets).first()
     assert (r["revenue"], r["cost_of_sales"], r["gross_margin"]) == (Decimal("1000.00"), Decimal("-400.00"),
                                                                    Decimal("600.00"))
-    assert (r["ebitda"], r["ebit"], r["net_income"]) == (Decimal("500.00"), Decimal("450.00"), Decimal("350.00"))
+    assert (r["ebitda"], r["ebit"], r["net_income"]) == (Decimal("500.00"), Decimal("450.00"), Decimal("347.00"))
+    assert r["unmapped"] == Decimal("-3.00")
     # CAPEX comes from the sheet (60), working capital from the ledger, which has none (0).
     assert (r["capex"], r["working_capital"], r["free_cash_flow"]) == (
         Decimal("60.00"), Decimal("0.00"), Decimal("350.00"))

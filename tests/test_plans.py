@@ -42,7 +42,7 @@ def test_dimension_numbering_gathers_only_bucket_sizes_in_one_partition(spark, s
     from tallyhall.operators.numbering import number_rows
     silver = shipments.silver_from_source(spark, small_dir)
     members = silver.select(*shipments.CUSTOMER_ATTRS).distinct()
-    lines = plan_text(number_rows(members, shipments.CUSTOMER_ATTRS, "sk", small_rows=0)).splitlines()
+    lines = plan_text(number_rows(members, shipments.CUSTOMER_ATTRS, "sk")).splitlines()
     gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # The only single-partition step is the running offset over one row per bucket.
     for i in gathered:
