@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -148,6 +149,13 @@ class PrefixBpe:
         return " ".join([self.token_of[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def prefix_ids(definition: str) -> tuple[PrefixBpe, ChunkIds]:
+    """The encoder and the words it has met; a worker keeps them from task to task."""
+    bpe = PrefixBpe(definition)
+    return bpe, ChunkIds(lambda new: map(bpe.encode, new))
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids array<int>, decoded string) of every row's whole text.
 
@@ -160,8 +168,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = PrefixBpe(definition.value)
-        chunks = ChunkIds(lambda new: map(bpe.encode, new))
+        bpe, chunks = prefix_ids(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Chunks that one Python worker remembers. When the cache is full it starts again from empty.
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 800_000
+#: Marks that often follow a word. They are tokens of their own, so the word is looked up alone.
+MARKS = ".,;:!?#$%&*"
 
 
 class ChunkIds:
@@ -36,12 +38,23 @@ class ChunkIds:
             pass
         if len(self.known) > self.cached:
             self.known = {}
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        for chunk, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[chunk] = np.asarray(ids, dtype="<u4").tobytes()
+        parts = {c: split_marks(c) for c in chunks if c not in self.known}
+        new = [p for p in dict.fromkeys(p for s in parts.values() for p in s) if p not in self.known]
+        for part, ids in zip(new, self.encode_new(new), strict=True):
+            self.known[part] = np.asarray(ids, dtype="<u4").tobytes()
+        for chunk, split in parts.items():
+            self.known[chunk] = b"".join([self.known[p] for p in split])
         return b"".join(map(self.known.__getitem__, chunks))
 
 
+def split_marks(chunk: str) -> tuple[str, ...]:
+    """A word and the marks after it, where a tokenizer that splits at letters parts them too."""
+    word = chunk.rstrip(MARKS)
+    if word and len(word) < len(chunk) and word[-1].isascii() and word[-1].isalpha():
+        return word, chunk[len(word) :]
+    return (chunk,)
+
+
 def id_lists(encoded: Sequence[bytes]) -> pa.Array:
     """An Arrow list<int32> column from the bytes that ``ChunkIds.encode`` returns."""
     offsets = np.zeros(len(encoded) + 1, dtype=np.int32)

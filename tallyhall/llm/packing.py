@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,18 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
+@lru_cache(maxsize=1)
+def library_ids(definition: str) -> ChunkIds:
+    """The tokenizer with the words it has met; a worker keeps it from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor runs a worker for each core
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return ChunkIds(
+        lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    )
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool = False
 ) -> DataFrame:
@@ -71,15 +84,7 @@ def token_pieces(
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor runs a worker for each core
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        chunks = ChunkIds(
-            lambda new: [
-                e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ]
-        )
+        chunks = library_ids(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
