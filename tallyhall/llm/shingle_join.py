@@ -1,15 +1,18 @@
 """Groups of documents whose sets of word n-grams are alike, by their exact Jaccard similarity.
 
-All n-grams have one global order, rare ones first. Sets that are alike share an n-gram among their
-first few, so these bring candidates together. Every candidate is compared with one leader of its
-n-gram, not with all others: two documents that are both like the leader are in one group already,
-and two that are not must also share a difference from the leader, which brings them together in a
-second step. Overlaps are counted fragment by fragment: the global order is cut into fragments, each
-pair's common n-grams are counted in each of them separately, and the counts are summed.
+The global order of all n-grams is cut into fragments. Each pair's common n-grams are counted in each
+fragment separately, and the counts are summed.
+
+Pairs to count come from keys: each joins the least n-grams of a set under a few random orders, so
+sets that are alike share some key, and sets with just a passage in common hardly ever do. Every
+member of a key is compared with one leader, not with all others: two documents that are both like
+the leader are in one group already, and two that are not must also share a difference from the
+leader, which brings them together in a second step.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +26,12 @@ from tallyhall.llm.storage import stored
 from tallyhall.sources.tables import read_table
 
 FRAGMENTS = 4
-#: N-grams in at least this share of documents come last in the global order. Their number is at
-#: most the mean set size divided by this.
-COMMON = 1e-4
-#: N-grams that a worker collects before it counts those that it has seen twice.
-COUNTED = 1 << 22
+#: Random orders whose least n-grams make up one key.
+ORDERS = 3
+#: The chance at most that two sets just alike enough share no key.
+MISSED = 1e-12
+#: N-grams put in all orders at once; a larger set is taken in parts.
+PART = 1024
 REMEMBERED_WORDS = 300_000
 
 #: Stands for a null id inside the join.
@@ -75,74 +79,77 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def common_shingles(texts: DataFrame, n: int, n_docs: int) -> np.ndarray:
-    """N-grams in at least ``COMMON`` of all documents, the most frequent last.
+def random_orders(percent: int) -> np.ndarray:
+    """Odd factors that each put n-gram hashes in another order: enough for ``MISSED``.
 
-    Workers count all of their documents' n-grams, a few million at a time, and hand on those seen
-    twice. The result only orders n-grams; which ones are in it doesn't change any group.
+    Sets whose similarity is j have the same least n-gram with chance j in every order.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, held, size = Shingles(n), [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(shingles.of(text.as_py()))
-                size += len(held[-1])
-                if size > COUNTED:
-                    yield twice(held)
-                    held, size = [], 0
-        if held:
-            yield twice(held)
-
-    def twice(held: list[np.ndarray]) -> pa.RecordBatch:
-        shingle, seen = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(shingle[seen > 1]), pa.array(seen[seen > 1])], ["shingle", "n"]
-        )
-
-    found = (
-        texts.select("text").mapInArrow(count, "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(2.0, COMMON * n_docs)).toPandas()
-    )
-    return found.sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64)
-
-
-def first_shingles(texts: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, mark, set_id, n_shingles, rare, first): the n-grams of which alike sets share one.
-
-    ``set_id`` is a hash of the whole set, and ``rare`` the share of n-grams that aren't common.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    agree = (percent / 100) ** ORDERS
+    n_keys = 1 if agree == 1 else math.ceil(math.log(MISSED) / math.log(1 - agree))
+    factors = np.random.default_rng(7).integers(1 << 31, size=n_keys * ORDERS, dtype=np.uint32)
+    return 2 * factors + np.uint32(1)
+
+
+def set_keys(own: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The keys of one set of n-gram hashes; an empty set has none."""
+    if not len(own):
+        return np.zeros(0, np.int64)
+    hashes = (own.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(hashes), PART):
+        ordered = factors[:, None] * hashes[None, at : at + PART]
+        np.minimum(least, ordered.min(axis=1), out=least)
+    keys = np.arange(len(factors) // ORDERS, dtype=np.uint64)
+    for part in least.reshape(-1, ORDERS).T:
+        keys = (keys ^ part) * _MIX
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
+
+
+def keyed_sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(doc_id, mark, set_id, n_shingles, keys) of each text; ``set_id`` is a hash of its set."""
+    factors = random_orders(percent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, place = Shingles(n), np.argsort(shared.value)
-        ordered = shared.value[place]
+        shingles = Shingles(n)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                ids, sizes, rare, first = [], [], [], []
+                ids, sizes, keys = [], [], []
                 for text in part.column(1):
                     own = shingles.of(text.as_py())
-                    rank = np.zeros(len(own), np.int64)
-                    if len(ordered):
-                        i = np.minimum(np.searchsorted(ordered, own), len(ordered) - 1)
-                        rank = np.where(ordered[i] == own, place[i] + 1, 0)
-                    need = -(-percent * len(own) // 100)
-                    first.append(own[np.lexsort((own, rank))][: len(own) - need + 1 if len(own) else 0])
                     ids.append(xxhash.xxh3_64_intdigest(own.tobytes()) >> 1)
                     sizes.append(len(own))
-                    rare.append(int(1000 * np.count_nonzero(rank == 0) / max(len(own), 1)))
+                    keys.append(set_keys(own, factors))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(ids, pa.int64()),
-                     pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()),
-                     pa.array(first, pa.list_(pa.int64()))],
-                    ["doc_id", "mark", "set_id", "n_shingles", "rare", "first"],
+                     pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "mark", "set_id", "n_shingles", "keys"],
                 )
 
     return texts.mapInArrow(
-        cut,
-        "doc_id long, mark long, set_id long, n_shingles long, rare long, first array<long>",
+        cut, "doc_id long, mark long, set_id long, n_shingles long, keys array<long>"
+    )
+
+
+def leader_pairs(sets: DataFrame) -> DataFrame:
+    """(a, b): each set a that shares a key with others, beside the key's leader b.
+
+    The leader is the member that has most others in its keys. In a group of near copies that is
+    the text the others were made from, or one close to it, and the same one for most keys.
+    """
+    members = sets.select(F.explode("keys").alias("key"), "set_id")
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "key"), "shared-keys")
+    weights = members.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    leaders = (
+        members.join(weights, "set_id")
+        .groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("l"))
+        .select("key", F.col("l.set_id").alias("b"))
+    )
+    return (
+        members.join(leaders, "key").where("set_id != b")
+        .select(F.col("set_id").alias("a"), "b").distinct()
     )
 
 
@@ -172,12 +179,13 @@ def fragments(texts: DataFrame, n: int) -> DataFrame:
     )
 
 
-def overlaps(pairs: DataFrame, parts: DataFrame, percent: int, differences: bool) -> DataFrame:
-    """``pairs`` (a, b) with ``linked``: whether their common n-grams reach ``percent`` of all.
+def overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, compared) with ``linked``: whether their common n-grams reach ``percent``
+    of all.
 
-    The overlap is the sum of those in all fragments. With ``differences``, ``apart`` has n-grams
-    that only one of a and b has, those of a first: as many as another set that is like a could
-    leave out, and one more.
+    The overlap is the sum of those in all fragments. For pairs that are ``compared``, ``apart`` has
+    n-grams that only one of a and b has, those of a first: as many as another set that is like a
+    could leave out, and one more.
     """
     both = pairs.join(
         parts.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment",
@@ -186,24 +194,20 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int, differences: bool
         parts.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment",
                      F.col("part").alias("part_b")), ["b", "fragment"]
     )
+    # No fragment needs to send more than the whole set may use.
+    room = (F.floor(F.col("size_a") * (100 - percent) / percent) + 1).cast("int")
+    none = F.array().cast("array<bigint>")
     counted = both.select(
         "a", "b", "size_a", "size_b", "fragment",
         F.size(F.array_intersect("part_a", "part_b")).alias("common"),
-        *([F.array_except("part_a", "part_b").alias("own"), "part_a", "part_b"]
-          if differences else []),
+        F.when(F.col("compared"), F.slice(F.array_except("part_a", "part_b"), 1, room))
+        .otherwise(none).alias("own"),
+        F.when(F.col("compared"), F.slice(F.array_except("part_b", "part_a"), 1, room))
+        .otherwise(none).alias("other"),
     )
-    if differences:  # no fragment needs to send more than the whole set may use
-        limit = (F.floor(F.col("size_a") * (100 - percent) / percent) + 1).cast("int")
-        counted = counted.withColumns({
-            "own": F.slice("own", 1, limit),
-            "other": F.when(
-                F.size("own") < limit, F.slice(F.array_except("part_b", "part_a"), 1, limit)
-            ).otherwise(F.array().cast("array<bigint>")),
-        }).drop("part_a", "part_b")
     # Rows that repeat a document repeat all of its fragments, which the row count evens out.
     common = F.sum("common") * FRAGMENTS / F.count("*")
     total = F.max("size_a") + F.max("size_b")
-    room = (F.floor(F.max("size_a") * (100 - percent) / percent) + 1).cast("int")
     by_fragment = F.array_sort(F.collect_set(F.struct("fragment", "own", "other")))
     apart = F.concat(
         F.flatten(F.transform(by_fragment, lambda f: f["own"])),
@@ -211,7 +215,7 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int, differences: bool
     )
     return counted.groupBy("a", "b").agg(
         (100 * common >= percent * (total - common)).alias("linked"),
-        *([F.slice(apart, 1, room).alias("apart")] if differences else []),
+        F.slice(apart, 1, F.max(room)).alias("apart"),
     )
 
 
@@ -223,44 +227,33 @@ def alike_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links lead to. Documents without a word, or with a null text, are linked with nothing. Repeated
     rows each have a row. A null id comes after all others, so it names a group only if no member
     has an id.
+
+    Every link is decided by exact counts. Two documents just alike enough are never compared with
+    a chance of at most ``MISSED``, and closer ones with a far smaller one.
     """
     texts = _texts(docs)
-    common = common_shingles(texts, n, texts.count())
-    first = stored(first_shingles(texts, n, percent, common), "first-shingles")
-
-    postings = first.select(F.explode("first").alias("shingle"), "set_id", "rare")
-    leaders = (
-        postings.groupBy("shingle")
-        .agg(F.min(F.struct("rare", "set_id")).alias("l"), F.min("set_id").alias("low"),
-             F.max("set_id").alias("high"))
-        .where("low != high").select("shingle", F.col("l.set_id").alias("b"))
-    )
-    pairs = stored(
-        postings.join(leaders, "shingle").where("set_id != b")
-        .select(F.col("set_id").alias("a"), "b").distinct(),
-        "leader-pairs",
-    )
+    first = stored(keyed_sets(texts, n, percent), "keyed-sets")
+    sets = stored(first.where("n_shingles > 0").dropDuplicates(["set_id"]), "sets")
+    pairs = stored(leader_pairs(sets), "leader-pairs")
 
-    sets = first.groupBy("set_id").agg(F.min(F.struct("doc_id", "mark")).alias("d"))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = sets.join(involved, "set_id").select("set_id", "d.doc_id", "d.mark")
+    chosen = sets.join(involved, "set_id").select("set_id", "doc_id", "mark")
     parts = stored(fragments(texts.join(chosen, ["doc_id", "mark"]), n), "fragments")
 
     # A leader of two or more sets may stand between sets that are alike but not like it.
-    several = pairs.groupBy("b").agg(F.count("*").alias("led")).where("led > 1").select("b")
-    alone = pairs.join(several, "b", "left_anti")
-    led = stored(overlaps(pairs.join(several, "b"), parts, percent, True), "led-pairs")
+    led = pairs.groupBy("b").agg((F.count("*") > 1).alias("compared"))
+    led = stored(overlaps(pairs.join(led, "b"), parts, percent), "led-pairs")
     apart = led.select("a", "b", "linked", F.explode("apart").alias("shingle"))
-    x, y = apart.alias("x"), apart.alias("y")
-    second = (
+    x, y = apart.where("not linked").alias("x"), apart.alias("y")
+    second = stored(
         x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle"))
-               & (F.col("x.a") < F.col("y.a")) & ~(F.col("x.linked") & F.col("y.linked")))
-        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
+               & (F.col("y.linked") | (F.col("x.a") < F.col("y.a"))))
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.lit(False).alias("compared"))
+        .distinct(),
+        "second-pairs",
     )
-    links = (
-        led.where("linked").select("a", "b")
-        .unionByName(overlaps(alone, parts, percent, False).where("linked").select("a", "b"))
-        .unionByName(overlaps(second, parts, percent, False).where("linked").select("a", "b"))
+    links = led.where("linked").select("a", "b").unionByName(
+        overlaps(second, parts, percent).where("linked").select("a", "b")
     )
 
     roots = component_roots(links)
