@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,11 +150,28 @@ class PrefixBpe:
         return " ".join([self.token_of[i] for i in ids])
 
 
+class DecodedParts(dict[bytes, str]):
+    """Decoded text of parts of an id sequence, by their ids as little-endian 32-bit numbers.
+
+    Decoding joins tokens with spaces, so a sequence's text is that of its parts joined the same way.
+    """
+
+    def __init__(self, bpe: PrefixBpe):
+        super().__init__()
+        self.bpe = bpe
+
+    def __missing__(self, ids: bytes) -> str:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[ids] = text = self.bpe.decode(np.frombuffer(ids, "<u4").tolist())
+        return text
+
+
 @lru_cache(maxsize=1)
-def prefix_ids(definition: str) -> tuple[PrefixBpe, ChunkIds]:
-    """The encoder and the words it has met; a worker keeps them from task to task."""
+def prefix_ids(definition: str) -> tuple[ChunkIds, DecodedParts]:
+    """Encoder and decoder with the words they have met; a worker keeps them from task to task."""
     bpe = PrefixBpe(definition)
-    return bpe, ChunkIds(lambda new: map(bpe.encode, new))
+    return ChunkIds(lambda new: map(bpe.encode, new)), DecodedParts(bpe)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -168,14 +186,18 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, chunks = prefix_ids(definition.value)
+        chunks, decoded_parts = prefix_ids(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = id_lists([chunks.encode(t.as_py()) for t in part.column(1)])
-                decoded = pa.array([bpe.decode(i) for i in ids.to_pylist()], pa.string())
+                ids, decoded = [], []
+                for text in part.column(1):
+                    found = chunks.parts(text.as_py())
+                    ids.append(b"".join(found))
+                    decoded.append(" ".join([decoded_parts[p] for p in found if p]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), ids, decoded], ["doc_id", "ids", "decoded"]
+                    [part.column(0), id_lists(ids), pa.array(decoded, pa.string())],
+                    ["doc_id", "ids", "decoded"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -31,9 +31,13 @@ class ChunkIds:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers; null and '' have none."""
+        return b"".join(self.parts(text))
+
+    def parts(self, text: str | None) -> list[bytes]:
+        """The ids of each chunk of ``text`` in order, as ``encode`` strings them together."""
         chunks = (text or "").replace("\n", " ").split(" ")
         try:
-            return b"".join(map(self.known.__getitem__, chunks))
+            return list(map(self.known.__getitem__, chunks))
         except KeyError:
             pass
         if len(self.known) > self.cached:
@@ -44,7 +48,7 @@ class ChunkIds:
             self.known[part] = np.asarray(ids, dtype="<u4").tobytes()
         for chunk, split in parts.items():
             self.known[chunk] = b"".join([self.known[p] for p in split])
-        return b"".join(map(self.known.__getitem__, chunks))
+        return list(map(self.known.__getitem__, chunks))
 
 
 def split_marks(chunk: str) -> tuple[str, ...]:
