@@ -14,9 +14,9 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from struct import unpack
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,6 @@ class PrefixBpe:
         self.endings.make_automaton()
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, list[int]] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at the right (2) or left (1) edge of ``token`` while it is merged together:
@@ -89,17 +88,14 @@ class PrefixBpe:
         join if the pair at the border ever has a lower rank than what either side merges next;
         of equal ranks the leftmost pair merges first.
         """
-        known = self.apart.get((left, right))
-        if known is not None:
-            return known
         ends, starts = self.edge(left, 1), self.edge(right, 2)
         i = j = 0
-        known = True
-        while known:
+        fits = True
+        while fits:
             (a, a_until), (b, b_until) = ends[i], starts[j]
             across = self.rank.get((a, b), NEVER)
             if across < a_until and across <= b_until and across != NEVER:
-                known = False
+                fits = False
             elif a_until == b_until == NEVER:
                 break
             elif a_until <= b_until:
@@ -108,30 +104,33 @@ class PrefixBpe:
                 j += 1
         if len(self.apart) > REMEMBERED:
             self.apart.clear()
-        self.apart[left, right] = known
-        return known
+        self.apart[left, right] = fits
+        return fits
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in the letters that stand for its bytes."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        size = len(word) + 1
+        size, apart = len(word) + 1, self.apart
         last, starts = [-1] * (size + 1), [0] * (size + 1)
         for at, (length, token) in self.endings.iter(word + WORD_END):
             end = at + 1
             if last[end] < 0:
                 start = end - length
-                if start == 0 or (last[start] >= 0 and self.compatible(last[start], token)):
+                before = last[start]
+                if start == 0:
+                    fits = True
+                elif before < 0:
+                    fits = False
+                else:
+                    fits = apart.get((before, token))
+                    if fits is None:
+                        fits = self.compatible(before, token)
+                if fits:
                     last[end], starts[end] = token, start
         ids, end = [], size
         while end:
             ids.append(last[end])
             end = starts[end]
         ids.reverse()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -163,7 +162,7 @@ class DecodedParts(dict[bytes, str]):
     def __missing__(self, ids: bytes) -> str:
         if len(self) > REMEMBERED:
             self.clear()
-        self[ids] = text = self.bpe.decode(np.frombuffer(ids, "<u4").tolist())
+        self[ids] = text = self.bpe.decode(unpack(f"<{len(ids) // 4}I", ids))
         return text
 
 

@@ -7,6 +7,7 @@ its chunks in order. Words repeat so often that most chunks come from a small ca
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class ChunkIds:
         parts = {c: split_marks(c) for c in chunks if c not in self.known}
         new = [p for p in dict.fromkeys(p for s in parts.values() for p in s) if p not in self.known]
         for part, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[part] = np.asarray(ids, dtype="<u4").tobytes()
+            self.known[part] = pack(f"<{len(ids)}I", *ids)
         for chunk, split in parts.items():
             self.known[chunk] = b"".join([self.known[p] for p in split])
         return list(map(self.known.__getitem__, chunks))
