@@ -1,15 +1,15 @@
 """Removing passages that an earlier text already has, byte by byte.
 
 A string of ``WINDOW`` bytes is removed wherever an equal one starts earlier. Suffixes are ordered
-only as deep as that, by passes over ever longer digits, and only groups of equals go on to the
-next pass: first by 32 bytes, then by the stretch of text around them, last by whole windows.
-Groups of equals after the last pass are exactly the repeated strings.
+only as deep as that, by passes over ever longer digits: first by 32 bytes, then by 64, last by
+whole windows. Only groups of equals go on to the next pass, and those that are left after the last
+one are exactly the repeated strings.
 
 Neighbouring windows mostly share their digits, so the passes don't sort each suffix on its own.
-Every window is filed under the smallest hash of the 32-byte strings within it. Equal windows have
-equal smallest strings, and a stretch of some 35 windows in a row has one and the same. The first
-two passes handle a stretch as one row; the last one looks at single windows, and only in
-stretches that agree in part.
+Every window is filed under the smallest hash of the digits within it. Equal windows have equal
+smallest digits, and a stretch of some 35 windows in a row (20 for the longer digits) has one and
+the same. Both passes sort such stretches as one row each; the last one looks at single windows, and
+only in stretches that agree in part.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from tallyhall.llm.storage import stored
 from tallyhall.sources.tables import read_table
 
 WINDOW = 100
-DIGIT = 32
+#: Bytes that the first and the second pass sort by.
+DIGITS = (32, 64)
 #: Windows hashed at once; a longer text is taken in parts.
 PART = 1 << 22
 #: The lower bits of ``at`` hold a place in the text, the upper ones tell texts of one id apart.
@@ -41,8 +42,8 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(_STEP, n, 1 << 64))
 
 
-def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every DIGIT bytes and of every WINDOW bytes of a text that holds a window.
+def window_hashes(text: bytes) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 32, 64 and WINDOW bytes in a text that holds a window, by length.
 
     Hashes of twice the length are put together from two of the shorter ones.
     """
@@ -55,20 +56,21 @@ def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     of64 = of32[:-32] + of32[32:] * _power(4)
     n = len(text) - WINDOW + 1
     whole = of64[:n] + of32[64 : 64 + n] * _power(8) + words[92 : 92 + n] * _power(12)
-    return of32, whole
+    return {32: of32, 64: of64, WINDOW: whole}
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with the same smallest DIGIT-byte string.
+def stretches(text: bytes, digit: int) -> tuple[np.ndarray, ...]:
+    """Stretches of windows with the same smallest string of ``digit`` bytes.
 
     Four arrays: that string's hash, a hash of the stretch's whole text, the first window's place
     and how many windows follow it.
     """
-    digits, whole = window_hashes(text)
+    hashes = window_hashes(text)
+    digits, whole = hashes[digit], hashes[WINDOW]
     place = np.arange(len(digits), dtype=np.uint64)
     # The place in the lower bits makes the leftmost of equal strings the smallest.
     least = (digits & np.uint64(0xFFFFFFFFFF000000)) | place
-    reach, size = 1, WINDOW - DIGIT + 1
+    reach, size = 1, WINDOW - digit + 1
     while 2 * reach <= size:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
@@ -108,76 +110,127 @@ def _repeats(rows: DataFrame, key: list[str], extra: list[str]) -> DataFrame:
     )
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, more): windows that start earlier elsewhere, as runs of ``more`` + 1 of them.
+def sifted(rows: DataFrame) -> DataFrame:
+    """One pass over stretches (digit, content, more, doc_id, at, piece), sorted in that order.
 
-    ``docs`` comes from ``_texts``.
+    Returns (doc_id, at, more, piece, open). Stretches that equal an earlier one as a whole are not
+    ``open``. The first of each kind is open if its digit has other kinds too, and left out
+    otherwise. Sorted rows need only be compared with their neighbours, so a digit with any number
+    of rows can spread over many tasks; next to the borders of a task all first ones stay open.
     """
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, joined = None, True  # the first row of the latest kind; whether its digit had others
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch])
+            table = table.combine_chunks()
+            digit, content, more, doc_id, at = (c.to_numpy() for c in table.columns[:5])
+            same_digit = digit[1:] == digit[:-1]
+            same = same_digit & (content[1:] == content[:-1]) & (more[1:] == more[:-1])
+            first = np.flatnonzero(np.append(True, ~same))
+            others = np.append(joined, same_digit)[first]
+            of = np.repeat(first, np.diff(np.append(first, len(digit))))
+            # Rows that repeat a document repeat its stretches too, in the same place.
+            again = np.flatnonzero((doc_id != doc_id[of]) | (at != at[of]))
+            yield from result(table.take(again), False)
+            yield from result(table.take(first[:-1][others[:-1] | others[1:]]), True)
+            waiting, joined = table.slice(first[-1], 1).to_batches()[0], others[-1]
+        if waiting is not None:
+            yield from result(pa.Table.from_batches([waiting]), True)
+
+    def result(table: pa.Table, is_open: bool) -> list[pa.RecordBatch]:
+        piece = table["piece"] if is_open else pa.nulls(len(table), pa.binary())
+        columns = [table["doc_id"], table["at"], table["more"], piece, np.full(len(table), is_open)]
+        return pa.table(columns, ["doc_id", "at", "more", "piece", "open"]).to_batches()
+
+    order = ["digit", "content", "more", "doc_id", "at"]
+    return (
+        rows.select(*order, "piece").repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(compare, "doc_id long, at long, more long, piece binary, open boolean")
+    )
+
+
+def filed_stretches(docs: DataFrame, digit: int) -> DataFrame:
+    """Stretches of all texts for ``sifted``.
+
+    If ``docs`` has ``spans``, only stretches that touch one of them, with their text as ``piece``.
+    """
+    partly = "spans" in docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                found = [[] for _ in names]
-                for doc_id, mark, text in zip(
-                    *(c.to_pylist() for c in batch.slice(at, 1024).columns), strict=True
+            for at in range(0, batch.num_rows, 512):
+                found, pieces = [np.zeros((5, 0), np.int64)], []
+                for doc_id, mark, text, *spans in zip(
+                    *(c.to_pylist() for c in batch.slice(at, 512).columns), strict=True
                 ):
                     for start in range(0, len(text) - WINDOW + 1, PART):
-                        digit, content, first, more = stretches(text[start : start + PART + WINDOW - 1])
-                        for column, values in zip(
-                            found,
-                            (digit, content, np.full(len(first), doc_id), mark + start + first, more),
-                            strict=True,
-                        ):
-                            column.append(values)
-                if found[0]:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(c)) for c in found], names
-                    )
-
-    names = ["digit", "content", "doc_id", "at", "more"]
-    rows = docs.mapInArrow(cut, ", ".join(f"{n} long" for n in names))
-    # First pass: only digits found twice go on.
-    shared = rows.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    rows = stored(rows.join(shared, "digit"), "shared-digits")
-    # Second pass: whole stretches that are equal. One of each kind goes on, if others share its
-    # digit.
-    kind = ["digit", "content", "more"]
-    whole = _repeats(rows, kind, ["more"])
-    kinds = rows.groupBy(*kind).agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    mixed = kinds.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    open_stretches = (
-        kinds.join(mixed, "digit")
-        .select("first.doc_id", "first.at", "more")
-        .groupBy("doc_id", F.shiftright("at", PLACE_BITS).alias("mark"))
-        .agg(F.collect_list(F.struct(_place("at").alias("place"), "more")).alias("open"))
+                        part = text[start : start + PART + WINDOW - 1]
+                        digits, content, first, more = stretches(part, digit)
+                        rows = np.stack(
+                            [digits, content, more, np.full(len(first), doc_id), mark + start + first]
+                        )
+                        if partly:
+                            inside = np.append(0, np.cumsum(covered(len(text), spans[0], 1)))[start:]
+                            rows = rows[:, inside[first + more + 1] > inside[first]]
+                            pieces += [
+                                part[p : p + m + WINDOW]
+                                for p, m in zip((rows[4] - mark - start).tolist(), rows[2].tolist())
+                            ]
+                        found.append(rows)
+                columns = [pa.array(c) for c in np.concatenate(found, axis=1)]
+                piece = pa.array(pieces, pa.binary()) if partly else pa.nulls(len(columns[0]), pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, piece], names)
+
+    names = ["digit", "content", "more", "doc_id", "at", "piece"]
+    return docs.select("doc_id", "at", "text", *["spans"] * partly).mapInArrow(
+        cut, "digit long, content long, more long, doc_id long, at long, piece binary"
     )
 
-    def open_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def single_windows(pieces: DataFrame) -> DataFrame:
+    """(window, doc_id, at): a hash of each window in ``piece``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, mark, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes, places = [], []
-                for span in spans:
-                    start, end = span["place"], span["place"] + span["more"] + WINDOW
-                    hashes.append(window_hashes(text[start:end])[1])
-                    places.append(np.arange(start, end - WINDOW + 1))
-                places = np.concatenate(places) + mark
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(hashes).view(np.int64)),
-                        pa.array(np.full(len(places), doc_id)),
-                        pa.array(places),
-                    ],
-                    ["window", "doc_id", "at"],
-                )
+            if not batch.num_rows:
+                continue
+            doc_id, at, more = (c.to_numpy() for c in batch.columns[:3])
+            whole = window_hashes(b"".join(batch.column(3).to_pylist()))[WINDOW]
+            start = np.cumsum(more + WINDOW) - more - WINDOW
+            n = more + 1
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(whole[np.repeat(start, n) + step].view(np.int64)),
+                    pa.array(np.repeat(doc_id, n)),
+                    pa.array(np.repeat(at, n) + step),
+                ],
+                ["window", "doc_id", "at"],
+            )
+
+    return pieces.select("doc_id", "at", "more", "piece").mapInArrow(
+        cut, "window long, doc_id long, at long"
+    )
+
 
-    # Last pass: single windows.
-    windows = stored(
-        _with_text(docs, open_stretches, "inner").select("doc_id", "at", "text", "open")
-        .mapInArrow(open_up, "window long, doc_id long, at long"),
-        "windows",
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """(doc_id, at, more): windows that start earlier elsewhere, as runs of ``more`` + 1 of them.
+
+    ``docs`` comes from ``_texts``.
+    """
+    run = ["doc_id", "at", "more"]
+    first = stored(sifted(filed_stretches(docs, DIGITS[0])).drop("piece"), "short-digits")
+    partly = _with_text(docs, _spans(first.where("open")), "inner")
+    second = stored(sifted(filed_stretches(partly, DIGITS[1])), "long-digits")
+    single = _repeats(single_windows(second.where("open")), ["window"], [])
+    return (
+        first.where("not open").select(*run)
+        .unionByName(second.where("not open").select(*run))
+        .unionByName(single.withColumn("more", F.lit(0).cast("long")))
     )
-    single = _repeats(windows, ["window"], []).withColumn("more", F.lit(0).cast("long"))
-    return whole.unionByName(single)
 
 
 def _place(at: str) -> Column:
@@ -190,12 +243,10 @@ def _with_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return marked.join(found, ["doc_id", "mark"], how)
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(doc_id, mark, spans): the runs of ``repeated_windows`` for each text that has some."""
-    return (
-        repeated_windows(texts)
-        .groupBy("doc_id", F.shiftright("at", PLACE_BITS).alias("mark"))
-        .agg(F.collect_list(F.struct(_place("at").alias("place"), "more")).alias("spans"))
+def _spans(runs: DataFrame) -> DataFrame:
+    """(doc_id, mark, spans): the runs of windows in each text that has some."""
+    return runs.groupBy("doc_id", F.shiftright("at", PLACE_BITS).alias("mark")).agg(
+        F.collect_list(F.struct(_place("at").alias("place"), "more")).alias("spans")
     )
 
 
@@ -224,21 +275,26 @@ def remaining_texts(docs: DataFrame) -> DataFrame:
                 )
 
     types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    found = _with_text(texts, repeated_spans(texts), "left")
+    found = _with_text(texts, _spans(repeated_windows(texts)), "left")
     return found.select("doc_id", "text", "spans").mapInArrow(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
 
+def covered(size: int, spans: Sequence[dict], width: int) -> np.ndarray:
+    """Which of ``size`` places lie in the ``width`` ones from a window of ``spans`` on."""
+    edges = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(edges, [s["place"] for s in spans], 1)
+    np.add.at(edges, [s["place"] + s["more"] + width for s in spans], -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def without(text: bytes, spans: Sequence[dict] | None) -> tuple[bytes, int, int, int]:
     """The bytes of ``text`` outside all windows of ``spans``; its length, and how many bytes and
     separate stretches are gone."""
     if spans is None or not len(spans):
         return text, len(text), 0, 0
-    edges = np.zeros(len(text) + 1, dtype=np.int64)
-    np.add.at(edges, [s["place"] for s in spans], 1)
-    np.add.at(edges, [s["place"] + s["more"] + WINDOW for s in spans], -1)
-    gone = np.cumsum(edges[:-1]) > 0
+    gone = covered(len(text), spans, WINDOW)
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
     n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
     return kept, len(text), len(text) - len(kept), n_spans
@@ -258,11 +314,12 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
         )
 
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    texts = _texts(docs, row)
-    found = _with_text(texts, repeated_spans(texts.drop("row")), "left")
+    runs = repeated_windows(_texts(docs))
+    found = _with_text(_texts(docs, row).drop("text"), _spans(runs), "left")
     touched = F.col("spans").isNotNull()
+    text = F.col("row.text").cast("string").cast("binary")
     left = found.select(
-        "row", touched.alias("touched"), F.when(touched, cut("text", "spans")).alias("left")
+        "row", touched.alias("touched"), F.when(touched, cut(text, "spans")).alias("left")
     ).where(~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.when(F.col("touched"), F.col("left")).otherwise(F.col("row.text"))}
     if "n_chars" in docs.columns:
