@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.components import component_roots
@@ -184,8 +184,7 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     of all.
 
     The overlap is the sum of those in all fragments. For pairs that are ``compared``, ``apart`` has
-    n-grams that only one of a and b has, those of a first: as many as another set that is like a
-    could leave out, and one more.
+    the n-grams that only one of a and b has. The sizes of both sets come along.
     """
     both = pairs.join(
         parts.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment",
@@ -194,28 +193,57 @@ def overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
         parts.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment",
                      F.col("part").alias("part_b")), ["b", "fragment"]
     )
-    # No fragment needs to send more than the whole set may use.
-    room = (F.floor(F.col("size_a") * (100 - percent) / percent) + 1).cast("int")
-    none = F.array().cast("array<bigint>")
+    differences = F.concat(F.array_except("part_a", "part_b"), F.array_except("part_b", "part_a"))
     counted = both.select(
         "a", "b", "size_a", "size_b", "fragment",
         F.size(F.array_intersect("part_a", "part_b")).alias("common"),
-        F.when(F.col("compared"), F.slice(F.array_except("part_a", "part_b"), 1, room))
-        .otherwise(none).alias("own"),
-        F.when(F.col("compared"), F.slice(F.array_except("part_b", "part_a"), 1, room))
-        .otherwise(none).alias("other"),
+        F.when(F.col("compared"), differences).otherwise(F.array().cast("array<bigint>")).alias("apart"),
     )
     # Rows that repeat a document repeat all of its fragments, which the row count evens out.
     common = F.sum("common") * FRAGMENTS / F.count("*")
     total = F.max("size_a") + F.max("size_b")
-    by_fragment = F.array_sort(F.collect_set(F.struct("fragment", "own", "other")))
-    apart = F.concat(
-        F.flatten(F.transform(by_fragment, lambda f: f["own"])),
-        F.flatten(F.transform(by_fragment, lambda f: f["other"])),
-    )
     return counted.groupBy("a", "b").agg(
         (100 * common >= percent * (total - common)).alias("linked"),
-        F.slice(apart, 1, F.max(room)).alias("apart"),
+        F.max("size_a").alias("size_a"),
+        F.max("size_b").alias("size_b"),
+        F.flatten(F.collect_set("apart")).alias("apart"),
+    )
+
+
+def pairs_beside_leaders(led: DataFrame, percent: int) -> DataFrame:
+    """(a, b): sets with the same leader that may be alike although one of them isn't like it.
+
+    ``led`` comes from ``overlaps``. What sets a apart from b is what sets one of them, but not both,
+    apart from the leader. So alike sets have most of these differences in common. Ordered from
+    the rarest in the leader's group to the most frequent, only so many can come before the first
+    common one, and differences that nearly all members share come too late to make a pair.
+    """
+    apart = led.select(
+        "a", "b", "linked", "size_a", "size_b", F.size("apart").alias("n"), F.explode("apart").alias("gram")
+    )
+    shared = apart.groupBy("b", "gram").agg(F.count("*").alias("members")).where("members > 1")
+    later = Window.partitionBy("a", "b").orderBy(F.desc("members"), "gram")
+    # At most (n - n' + d) / 2 differences of a set stand before the first it shares with another,
+    # for n and n' differences in all and d that the two sets may have between them.
+    placed = apart.join(shared, ["b", "gram"]).withColumn(
+        "excess", F.col("n") - 2 * F.row_number().over(later)
+    )
+    # A set apart from its leader has more than this share of the leader's size as differences.
+    least = F.col("size_b") * (100 - percent) / 100
+    most = F.col("size_a") * (100 - percent) / percent
+    x = placed.where(~F.col("linked") & (F.col("excess") <= most)).alias("x")
+    y = placed.where(F.col("excess") + least <= most).alias("y")
+    between = (F.col("x.size_a") + F.col("y.size_a")) * (100 - percent)
+    return (
+        x.join(
+            y,
+            (F.col("x.b") == F.col("y.b")) & (F.col("x.gram") == F.col("y.gram"))
+            & (F.col("y.linked") | (F.col("x.a") < F.col("y.a")))
+            & ((F.col("x.excess") + F.col("y.n")) * (100 + percent) <= between)
+            & ((F.col("y.excess") + F.col("x.n")) * (100 + percent) <= between),
+        )
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
+        .distinct()
     )
 
 
@@ -243,14 +271,8 @@ def alike_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # A leader of two or more sets may stand between sets that are alike but not like it.
     led = pairs.groupBy("b").agg((F.count("*") > 1).alias("compared"))
     led = stored(overlaps(pairs.join(led, "b"), parts, percent), "led-pairs")
-    apart = led.select("a", "b", "linked", F.explode("apart").alias("shingle"))
-    x, y = apart.where("not linked").alias("x"), apart.alias("y")
     second = stored(
-        x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle"))
-               & (F.col("y.linked") | (F.col("x.a") < F.col("y.a"))))
-        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.lit(False).alias("compared"))
-        .distinct(),
-        "second-pairs",
+        pairs_beside_leaders(led, percent).withColumn("compared", F.lit(False)), "second-pairs"
     )
     links = led.where("linked").select("a", "b").unionByName(
         overlaps(second, parts, percent).where("linked").select("a", "b")
