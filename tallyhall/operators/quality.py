@@ -7,12 +7,12 @@ input gives zeros rather than nulls. Nulls pass range rules.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.columns import ratio
+from tallyhall.functions.columns import dec, ratio
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str], count_col: str = "repetitions") -> DataFrame:
@@ -132,3 +132,31 @@ def reconcile_totals(
         status.alias("status"),
         strict.alias("strict_status"),
     )
+
+
+def reconcile_metrics(
+    source: DataFrame, statement: DataFrame, key: str, exact: Collection[str], tolerance_percent: float = 0.1
+) -> DataFrame:
+    """Compare two systems' values in long form (``key``, ``metric``, ``value``), each metric by its rule.
+
+    ``diff_pct`` is the difference in percent of the statement's value. ``status``: metrics in ``exact``
+    are 'DIFF' if both values exist and differ; others are 'DIFF > 0.1%' (with the tolerance given) if
+    they are further apart than that, either way; else 'OK', so also if a value is missing or the
+    statement's is 0. ``strict_status`` says 'MISSING SIDE' and 'ZERO BASELINE' for those.
+    """
+    joined = source.withColumnRenamed("value", "source_value").join(
+        statement.withColumnRenamed("value", "statement_value"), [key, "metric"], "full_outer"
+    )
+    ours, theirs = F.col("source_value"), F.col("statement_value")
+    percent = F.try_divide((ours - theirs).cast("decimal(30,4)") * F.lit(100), theirs)
+    far = F.abs(ours - theirs) * F.lit(100) > F.abs(theirs) * dec(str(tolerance_percent))
+    status = (
+        F.when(F.col("metric").isin(*exact), F.when(ours != theirs, F.lit("DIFF")))
+        .when(far & (theirs != 0), F.lit(f"DIFF > {tolerance_percent:g}%"))
+    )
+    status = F.coalesce(status, F.lit("OK"))
+    strict = F.when(ours.isNull() | theirs.isNull(), F.lit("MISSING SIDE")).when(theirs == 0, F.lit("ZERO BASELINE"))
+    return joined.select(
+        key, "metric", "source_value", "statement_value", F.round(percent, 2).cast("decimal(38,2)").alias("diff_pct"),
+        status.alias("status"), F.coalesce(strict, status).alias("strict_status"),
+    )

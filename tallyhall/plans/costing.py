@@ -244,6 +244,44 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(d.year + y, m + 1, 1)
 
 
+def stale_months(entries: DataFrame, stored: DataFrame, since: dt.datetime, until: dt.datetime, before: dt.date) -> DataFrame:
+    """Sites and months of the ``stored`` monthly totals that late postings have left out of date.
+
+    The months before ``before`` are archived: they hold the entries loaded before ``since``, and
+    refreshes of recent months pass them by. Late entries are those posted to them and loaded from
+    ``since`` to before ``until``. A site and month is listed even if its late amounts cancel out.
+    """
+    late = consolidated_entries(
+        entries.where((F.col("loaded_at") >= F.lit(since)) & (F.col("loaded_at") < F.lit(until))
+                      & (F.col("posting_date") < F.lit(before)))
+    ).groupBy("site", month_start("posting_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_entries"), F.sum("amount").alias("_late")
+    )
+    held = stored.where(F.col("month") < F.lit(before)).groupBy("site", "month").agg(F.sum("amount").alias("_stored"))
+    before_reload = F.coalesce(F.col("_stored"), F.lit(0)).cast(MONEY_SUM)
+    return late.join(held, ["site", "month"], "left").select(
+        "site", "month", "late_entries", before_reload.alias("stored_amount"),
+        (before_reload + F.col("_late")).cast(MONEY_SUM).alias("current_amount"),
+    )
+
+
+def reload_stale_months(
+    spark: SparkSession, entries: DataFrame, path: str, since: dt.datetime, until: dt.datetime, before: dt.date
+) -> DataFrame:
+    """Reload the months that ``stale_months`` finds in the table at ``path``, and no others.
+
+    Returns what was found, as it was before the reload. Only postings of those months are read and
+    deduplicated; running it again finds the amounts already equal.
+    """
+    found = freeze(stale_months(entries, spark.read.parquet(path), since, until, before))
+    months = sorted(r[0] for r in found.select("month").distinct().collect())
+    current = entries.where(
+        month_start("posting_date").isin([F.lit(m) for m in months]) & (F.col("loaded_at") < F.lit(until))
+    )
+    replace_partitions(monthly_cost_totals(current), path, "month", months)
+    return found
+
+
 # --- jobs ---------------------------------------------------------------------------------
 
 

@@ -95,3 +95,13 @@ SELECT e.site, coalesce(l.n, 0) AS listed_companies, count(*) AS entries, sum(e.
 FROM entries e LEFT JOIN listed l ON e.site = l.site
 WHERE e.site NOT IN (SELECT site FROM sites)
 GROUP BY e.site, l.n"""
+
+STALE_COST_MONTHS = """WITH e AS (
+    SELECT DISTINCT ON (entry_id) site, date_trunc('month', posting_date)::DATE AS month, amount, loaded_at
+    FROM cost_entries WHERE posting_date < DATE '2018-07-01' AND loaded_at < TIMESTAMPTZ '2018-10-01 00:00:00+00'
+    ORDER BY entry_id
+)
+SELECT site, month, count(*) FILTER (WHERE late) AS late_entries, coalesce(sum(amount) FILTER (WHERE NOT late), 0) AS stored_amount,
+       sum(amount) AS current_amount
+FROM (SELECT *, loaded_at >= TIMESTAMPTZ '2018-07-01 00:00:00+00' AS late FROM e)
+GROUP BY site, month HAVING count(*) FILTER (WHERE late) > 0"""

@@ -86,3 +86,60 @@ SELECT coalesce(a.region, b.region) AS region, coalesce(a.month, b.month) AS mon
             WHEN abs(a.c - b.c) / nullif(b.c, 0) > 0.001 THEN 'DIFF COSTO > 0.1%'
             ELSE 'OK' END AS strict_status
 FROM a FULL OUTER JOIN b ON a.region = b.region AND a.month = b.month"""
+
+# A line without a purchase number belongs to the one purchase that fits it, if it alone fits that one.
+_BILLED = """
+named AS (SELECT DISTINCT tx_id FROM fuel_card_export WHERE tx_id IS NOT NULL),
+near AS (
+    SELECT l.statement_line, t.tx_id, count(*) OVER (PARTITION BY l.statement_line) AS of_line,
+           count(*) OVER (PARTITION BY t.tx_id) AS of_purchase
+    FROM fuel_card_export l JOIN tx t ON l.litres = t.litres
+     AND abs(epoch_us(l.tx_ts) - epoch_us(t.tx_ts)) <= 300000000
+    WHERE l.tx_id IS NULL AND t.tx_id NOT IN (SELECT tx_id FROM named)
+),
+lines AS (
+    SELECT l.*, coalesce(l.tx_id, n.tx_id) AS billed
+    FROM fuel_card_export l
+    LEFT JOIN near n ON n.statement_line = l.statement_line AND n.of_line = 1 AND n.of_purchase = 1
+)
+"""
+
+FUEL_STATEMENT_FINDINGS = f"""WITH {_TX}, {_BILLED}
+SELECT l.statement_line, t.tx_id,
+       CASE WHEN l.statement_line IS NULL THEN 'NOT BILLED' WHEN t.tx_id IS NULL THEN 'NO PURCHASE'
+            WHEN count(*) OVER (PARTITION BY t.tx_id) > 1 THEN 'BILLED TWICE'
+            WHEN l.region IS DISTINCT FROM t.region THEN 'REGION DIFFERS'
+            WHEN l.litres <> t.litres THEN 'LITRES DIFFER' WHEN l.cost <> t.cost THEN 'COST DIFFERS' ELSE 'OK' END AS finding,
+       t.cost AS purchase_cost, l.cost AS statement_cost
+FROM lines l FULL JOIN tx t ON l.billed = t.tx_id"""
+
+
+def _panel(rows: str) -> str:
+    return f"""(UNPIVOT (
+        SELECT region, CAST(count(DISTINCT vehicle_id) AS DECIMAL(30,4)) AS vehicles, CAST(count(*) AS DECIMAL(30,4)) AS transactions,
+               CAST(sum(cost) AS DECIMAL(30,4)) AS cost, CAST(sum(litres) AS DECIMAL(30,4)) AS litres,
+               CAST(round(sum(tonnes), 4) AS DECIMAL(30,4)) AS co2e_tonnes
+        FROM {rows} WHERE region IS NOT NULL GROUP BY region
+    ) ON vehicles, transactions, cost, litres, co2e_tonnes INTO NAME metric VALUE v)"""
+
+
+FLEET_PANEL_RECONCILIATION = f"""WITH {_TX}, {_BILLED},
+charged AS (
+    SELECT l.region, l.cost, l.litres, t.vehicle_id,
+           l.litres * CASE WHEN upper(t.fuel_type) = 'DIESEL' THEN 2.6981
+                           WHEN upper(t.fuel_type) IN ('GASOLINA CORRIENTE', 'GASOLINA EXTRA') THEN 2.3274
+                           ELSE 1.9635 END / 1000 AS tonnes
+    FROM lines l LEFT JOIN tx t ON l.billed = t.tx_id
+),
+sides AS (
+    SELECT coalesce(a.region, b.region) AS region, coalesce(a.metric, b.metric) AS metric, a.v AS ours, b.v AS theirs,
+           (a.v::DOUBLE - b.v::DOUBLE) / nullif(b.v::DOUBLE, 0) * 100 AS pct
+    FROM {_panel('tx')} a FULL JOIN {_panel('charged')} b ON a.region = b.region AND a.metric = b.metric
+),
+judged AS (
+    SELECT *, CASE WHEN metric IN ('vehicles', 'transactions') THEN CASE WHEN ours <> theirs THEN 'DIFF' ELSE 'OK' END
+                   WHEN abs(pct) > 0.1 THEN 'DIFF > 0.1%' ELSE 'OK' END AS status FROM sides
+)
+SELECT region, metric, ours AS source_value, theirs AS statement_value, round(pct, 2) AS diff_pct, status,
+       CASE WHEN ours IS NULL OR theirs IS NULL THEN 'MISSING SIDE' WHEN theirs = 0 THEN 'ZERO BASELINE' ELSE status END AS strict_status
+FROM judged"""

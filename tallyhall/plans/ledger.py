@@ -10,15 +10,20 @@ over months.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions.columns import month_start
 from tallyhall.operators.joins import lookup_join
-from tallyhall.operators.periods import year_to_date
+from tallyhall.operators.periods import year_to_date, zero_fill
+from tallyhall.session import freeze, new_run_dir
 from tallyhall.sources.tables import read_table
+from tallyhall.sources.warehouse import Warehouse
 
 ACTUAL_BOOK = "REAL"
+BUDGET_BOOK = "BUDGET"
 PNL_SCOPE = "PYG"
 BALANCE_SCOPE = "BALANCE"
 INTERCO_SCOPE = "INTERCO"
@@ -245,6 +250,59 @@ def pnl_statement_table(gl: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+# The monthly statement: each line and the parts it adds up. A part is a reporting concept, entries booked
+# straight to EBIT, or UNMAPPED for accounts of no or any other concept.
+UNMAPPED = "UNMAPPED"
+_EBITDA = ["REVENUE", "COST_OF_SALES", "OPERATING_EXPENSE"]
+_EBIT = [*_EBITDA, "DEPRECIATION", "EBIT"]
+MONTHLY_LINES = {
+    "revenue": ["REVENUE"],
+    "cost_of_sales": ["COST_OF_SALES"],
+    "operating_expense": ["OPERATING_EXPENSE"],
+    "ebitda": _EBITDA,
+    "depreciation": ["DEPRECIATION"],
+    "other_operating": ["EBIT"],
+    "ebit": _EBIT,
+    "financial_result": ["FINANCIAL_RESULT"],
+    "income_tax": ["INCOME_TAX"],
+    "unmapped": [UNMAPPED],
+    "net_income": [*_EBIT, "FINANCIAL_RESULT", "INCOME_TAX", UNMAPPED],
+}
+
+
+def monthly_statement(gl: DataFrame, lines: Mapping[str, Sequence[str]] = MONTHLY_LINES) -> DataFrame:
+    """Profit and loss per company, month and statement line, actual beside budget and year to date.
+
+    Values are in reporting sign. ``lines`` is the statement itself: adding a line or a subtotal is an
+    entry there. Every company has every line in every month between the first and the last booked
+    one, with 0 where nothing is booked, so year-to-date values carry over quiet months. The ledger is
+    reduced to one row per company, month and part before lines are added up.
+    """
+    books = {"actual": ACTUAL_BOOK, "budget": BUDGET_BOOK}
+    parts = sorted({part for of in lines.values() for part in of} - {UNMAPPED})
+    booked = (
+        gl.where((F.col("scope") == F.lit(PNL_SCOPE)) & F.col("book").isin(*books.values()))
+        .groupBy(
+            "company", month_start("entry_date").alias("month"),
+            F.when(F.col("concept").isin(*parts), F.col("concept")).otherwise(UNMAPPED).alias("part"),
+        )
+        .agg(*[_sum_if(F.col("book") == F.lit(book)).alias(name) for name, book in books.items()])
+    )
+    each_line = F.explode(F.array(*[
+        F.struct(F.lit(line).alias("line"), F.col("part").isin(*of).alias("counts")) for line, of in lines.items()
+    ]))
+    by_line = (
+        booked.withColumn("_of", each_line)
+        .groupBy("company", "month", F.col("_of.line").alias("line"))
+        .agg(*[(-_sum_if(F.col("_of.counts"), name)).cast(MONEY_SUM).alias(name) for name in books])
+    )
+    filled = zero_fill(freeze(by_line), ["company", "line"], list(books))
+    return year_to_date(filled, ["company", "line"], list(books)).select(
+        "company", "month", "line",
+        *[F.col(c).cast(MONEY_SUM).alias(c) for name in books for c in (name, f"{name}_ytd")],
+    )
+
+
 SEVERITY_ORDER = {"critical": 1, "high": 2, "medium": 3}
 
 
@@ -363,3 +421,9 @@ def pnl_statement(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_audit_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prioritised catalogue of findings of the financial model audit."""
     return audit_catalogue(_gl(spark, source_dir), read_table(spark, source_dir, "ytd_sheets"))
+
+
+def pnl_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the monthly profit and loss table and return it as stored."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "ledger"))
+    return warehouse.replace(monthly_statement(read_table(spark, source_dir, "gl_entries")), "ledger", "pnl_by_month")

@@ -61,3 +61,28 @@ SELECT g.company, g.concept, g.year, g.month, coalesce(mv.amount, 0) AS ledger_m
 FROM grid g
 LEFT JOIN moves mv ON mv.company = g.company AND mv.concept = g.concept AND mv.year = g.year AND mv.month = g.month
 LEFT JOIN s ON s.company = g.company AND s.concept = g.concept AND s.year = g.year"""
+
+PNL_BY_MONTH = """WITH booked AS (
+    SELECT company, date_trunc('month', entry_date)::DATE AS month, book, -amount AS v,
+           CASE WHEN concept IN ('REVENUE', 'COST_OF_SALES', 'OPERATING_EXPENSE', 'DEPRECIATION', 'EBIT',
+                                 'FINANCIAL_RESULT', 'INCOME_TAX') THEN concept ELSE 'NONE' END AS concept
+    FROM gl_entries WHERE scope = 'PYG' AND book IN ('REAL', 'BUDGET')
+),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM booked),
+lines(line, parts) AS (VALUES
+    ('revenue', ['REVENUE']), ('cost_of_sales', ['COST_OF_SALES']), ('operating_expense', ['OPERATING_EXPENSE']),
+    ('depreciation', ['DEPRECIATION']), ('financial_result', ['FINANCIAL_RESULT']), ('income_tax', ['INCOME_TAX']),
+    ('other_operating', ['EBIT']), ('unmapped', ['NONE']),
+    ('ebitda', ['REVENUE', 'COST_OF_SALES', 'OPERATING_EXPENSE']),
+    ('ebit', ['REVENUE', 'COST_OF_SALES', 'OPERATING_EXPENSE', 'DEPRECIATION', 'EBIT']),
+    ('net_income', ['REVENUE', 'COST_OF_SALES', 'OPERATING_EXPENSE', 'DEPRECIATION', 'EBIT', 'FINANCIAL_RESULT',
+                    'INCOME_TAX', 'NONE'])),
+cells AS (
+    SELECT c.company, m.month, l.line,
+           coalesce(sum(b.v) FILTER (WHERE b.book = 'REAL'), 0) AS actual, coalesce(sum(b.v) FILTER (WHERE b.book = 'BUDGET'), 0) AS budget
+    FROM (SELECT DISTINCT company FROM booked) c CROSS JOIN months m CROSS JOIN lines l
+    LEFT JOIN booked b ON b.company = c.company AND b.month = m.month AND list_contains(l.parts, b.concept)
+    GROUP BY ALL
+)
+SELECT company, month, line, actual, sum(actual) OVER w AS actual_ytd, budget, sum(budget) OVER w AS budget_ytd
+FROM cells WINDOW w AS (PARTITION BY company, line, year(month) ORDER BY month)"""

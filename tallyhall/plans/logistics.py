@@ -8,14 +8,14 @@ build the view from the raw feed first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions import measures as M
 from tallyhall.functions.columns import ratio
-from tallyhall.operators.combine import drill_across
+from tallyhall.operators.combine import drill_across, union_sources
 from tallyhall.operators.dedup import desc, latest_per_key
 from tallyhall.operators.numbering import number_rows
 from tallyhall.operators.periods import prior_year
@@ -63,6 +63,32 @@ def slice_measures(
     return view.groupBy(*by).agg(*(measures or M.core_measures()))
 
 
+#: The calendar columns of each date that a report can go by.
+DATE_ROLES = {"order": {"year": "year", "month": "month"}, "ship": {"year": "ship_year", "month": "ship_month"}}
+
+
+def filtered_measures(
+    view: DataFrame, by: Sequence[str], slicers: Mapping[str, Collection], date_role: str = "order", measures=None
+) -> DataFrame:
+    """Measures at grain ``by`` over the rows that pass all ``slicers``.
+
+    A slicer passes rows holding one of its values, exactly as written; one without values passes
+    all. ``year`` and ``month``, in slicers and grain alike, are those of the order or of the ship date,
+    as ``date_role`` says. Ratios divide by the rows that passed.
+    """
+    role = DATE_ROLES[date_role]
+    for column, values in slicers.items():
+        if values:
+            view = view.where(F.col(role.get(column, column)).isin(*values))
+    return view.groupBy(*[F.col(role.get(c, c)).alias(c) for c in by]).agg(*(measures or M.core_measures()))
+
+
+def commonest_values(view: DataFrame, column: str, n: int) -> list:
+    """The ``n`` values of ``column`` with the most rows; of equally common ones the smaller."""
+    counts = view.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[0] for r in counts.orderBy(F.desc("_rows"), column).limit(n).collect()]
+
+
 def late_share_report(view: DataFrame) -> DataFrame:
     """Late, cancelled and other shares by destination region and shipping mode."""
     counts = view.groupBy("order_region", "shipping_mode").agg(
@@ -169,6 +195,33 @@ def sales_year_over_year_report(view: DataFrame) -> DataFrame:
     )
 
 
+def year_month_changes_report(view: DataFrame) -> DataFrame:
+    """Months (level 0) and whole years (level 1) with their change against a year earlier.
+
+    Counts and sales change relative to the earlier value, shares by their difference. A period is
+    compared with the same one a year before and no other; without it the changes are null.
+    """
+    levels = (
+        view.rollup("year", "month")
+        .agg(
+            F.grouping_id().cast("int").alias("level"), M.shipments().alias("shipments"), M.total_sales().alias("total_sales"),
+            M.late_rate().alias("late_rate"),
+        )
+        .where("level < 2")
+    )
+    for value in ("shipments", "total_sales", "late_rate"):
+        levels = prior_year(levels, ["level"], value)
+
+    def change(value: str) -> Column:
+        return ratio(F.col(value) - F.col(f"{value}_prior_year"), f"{value}_prior_year")
+
+    return levels.select(
+        "level", "year", "month", "shipments", "total_sales", "late_rate", change("shipments").alias("shipments_change"),
+        change("total_sales").alias("sales_change"),
+        (F.col("late_rate") - F.col("late_rate_prior_year")).alias("late_rate_change"),
+    )
+
+
 # Risk thresholds of the report cards: a KPI at or beyond ``high`` is high risk, at or beyond
 # ``medium`` is medium, else low. For margin, lower is worse.
 RISK_THRESHOLDS = {
@@ -333,3 +386,31 @@ def delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One customer member per id with its latest attributes."""
     return dim_customer_latest_table(silver_from_source(spark, source_dir))
+
+
+def slice_measures_filtered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures per month and shipping mode under all five slicers: the year 2017, two shipping modes
+    and segments, and the commonest regions and categories, by order date and by ship date."""
+    columns = [*SLICERS, "month", "ship_year", "ship_month", "sk_customer", "sales", "order_profit_per_order",
+               "delivery_status", "late_delivery_risk", "delivery_delta"]
+    view = freeze(report_view(spark, source_dir).select(*columns))
+    slicers = {
+        "year": [2017],
+        "shipping_mode": ["Standard Class", "First Class"],
+        "customer_segment": ["Consumer", "Business"],
+        "order_region": commonest_values(view, "order_region", 3),
+        "category_name": commonest_values(view, "category_name", 10),
+    }
+    measures = {
+        "shipments": M.shipments(), "distinct_customers": M.distinct_customers(), "total_sales": M.total_sales(),
+        "total_profit": M.total_profit(), "margin": M.margin(), "late_rate": M.late_rate(),
+        "late_risk_rate": M.late_risk_rate(), "avg_delay_days": M.avg_delay_days(),
+    }
+    grain, named = ["month", "shipping_mode"], [m.alias(name) for name, m in measures.items()]
+    by_role = {role: filtered_measures(view, grain, slicers, role, named) for role in DATE_ROLES}
+    return union_sources(by_role, "date_role").select("date_role", *grain, *measures)
+
+
+def year_month_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, sales and lateness per month and year, with the change against a year earlier."""
+    return year_month_changes_report(report_view(spark, source_dir))

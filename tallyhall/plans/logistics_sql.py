@@ -129,3 +129,54 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        count(*) AS exact_rows, count(DISTINCT customer_id) AS approx_customers
 FROM silver GROUP BY 1, 2
 """
+
+
+def _filtered(role: str, date: str) -> str:
+    return f"""
+SELECT '{role}' AS date_role, CAST(month({date}) AS INTEGER) AS month, shipping_mode, count(*) AS shipments,
+       count(DISTINCT (customer_id, customer_segment, customer_city, customer_state, customer_country)) AS distinct_customers,
+       sum(sales) AS total_sales, sum(order_profit_per_order) AS total_profit,
+       CAST(sum(order_profit_per_order) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS margin,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Late delivery') AS DOUBLE) / count(*) AS late_rate, {_RISK},
+       avg(delivery_delta) AS avg_delay_days
+FROM star WHERE year({date}) = 2017 AND shipping_mode IN ('Standard Class', 'First Class')
+  AND customer_segment IN ('Consumer', 'Business') AND order_region IN (FROM regions) AND category_name IN (FROM categories)
+GROUP BY ALL"""
+
+
+SLICE_MEASURES_FILTERED = f"""
+WITH star AS ({STAR_VIEW}),
+regions AS (SELECT order_region FROM star WHERE order_region IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3),
+categories AS (SELECT category_name FROM star WHERE category_name IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10)
+{_filtered('order', 'order_date')} UNION ALL {_filtered('ship', 'shipping_date')}
+"""
+
+YEAR_MONTH_CHANGES = f"""
+WITH star AS ({STAR_VIEW}),
+levels AS (
+    SELECT CAST(grouping(month) AS INTEGER) AS level, year, month, count(*) AS shipments, sum(sales) AS total_sales,
+           CAST(count(*) FILTER (WHERE delivery_status = 'Late delivery') AS DOUBLE) / count(*) AS late_rate
+    FROM star GROUP BY GROUPING SETS ((year, month), (year))
+)
+SELECT a.*, CAST(a.shipments - b.shipments AS DOUBLE) / b.shipments AS shipments_change,
+       CAST(a.total_sales - b.total_sales AS DOUBLE) / nullif(CAST(b.total_sales AS DOUBLE), 0) AS sales_change,
+       a.late_rate - b.late_rate AS late_rate_change
+FROM levels a LEFT JOIN levels b ON a.level = b.level AND b.year = a.year - 1 AND b.month IS NOT DISTINCT FROM a.month
+"""
+
+_CUSTOMER = "(customer_id, customer_segment, customer_city, customer_state, customer_country)"
+DISTINCT_CUSTOMERS_PER_PERIOD = f"""
+WITH star AS ({STAR_VIEW}),
+orders AS (SELECT {_CUSTOMER} AS customer, market, date_trunc('month', order_date)::DATE AS m FROM star),
+ends AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS month FROM orders),
+dealt AS (
+    SELECT 'month' AS period_type, m AS month, market, customer FROM orders
+    UNION ALL SELECT 'quarter', (date_trunc('quarter', m) + INTERVAL 2 MONTH)::DATE, market, customer FROM orders
+    UNION ALL SELECT 'year', (date_trunc('year', m) + INTERVAL 11 MONTH)::DATE, market, customer FROM orders
+    UNION ALL SELECT 'trailing_year', month, market, customer FROM orders JOIN ends
+              ON m <= month AND m > month - INTERVAL 12 MONTH
+)
+SELECT period_type, month, market, false AS all_markets, count(DISTINCT customer) AS distinct_customers FROM dealt GROUP BY ALL
+UNION ALL
+SELECT period_type, month, NULL, true, count(DISTINCT customer) FROM dealt GROUP BY ALL
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import hours_between, month_start, ratio
-from tallyhall.operators.dedup import Order, latest_per_key
+from tallyhall.operators.combine import union_sources
+from tallyhall.operators.dedup import Order, drop_copies, latest_per_key
 from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Warehouse
@@ -122,6 +123,24 @@ def cycle_lines_table(requests: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_spend(orders: DataFrame, fuel: DataFrame) -> DataFrame:
+    """Purchase orders and fuel purchases as one table of spending, each row with its ``origin``.
+
+    Nothing is left out: cancelled orders and reversals stay, to be told apart by status and sign. The
+    two systems number their records independently, so ``source_id`` is unique only per origin.
+    """
+    spent = union_sources({
+        "purchase_orders": orders.select(
+            F.col("po_id").alias("source_id"), F.col("ordered_at").alias("spent_at"), "supplier", "category", "status", "amount"
+        ),
+        "fuel_purchases": drop_copies(fuel, "tx_id").select(
+            F.col("tx_id").alias("source_id"), F.col("tx_ts").alias("spent_at"), F.col("station").alias("supplier"),
+            F.lit("Fuel").alias("category"), F.col("cost").alias("amount"),
+        ),
+    })
+    return spent.select("origin", "source_id", "spent_at", "supplier", "category", "status", "amount")
+
+
 # --- jobs ---------------------------------------------------------------------------------
 
 
@@ -151,3 +170,12 @@ def procurement_cycle_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full buying cycle in one table, written to the procurement layer."""
     wh = Warehouse(spark, new_run_dir(spark, "procurement"))
     return wh.replace(cycle_lines_table(*_inputs(spark, source_dir)), "procurement", "cycle_lines")
+
+
+def spend_sources_consolidate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the consolidated spend table and return it as stored."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "spend"))
+    spent = consolidated_spend(
+        read_table(spark, source_dir, "purchase_orders"), read_table(spark, source_dir, "fuel_purchases")
+    )
+    return warehouse.replace(spent, "procurement", "spend")

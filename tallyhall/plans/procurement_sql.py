@@ -41,3 +41,9 @@ SELECT q.request_id, o.po_id, q.site, q.category AS request_category, o.category
        q.approval_status, o.status AS po_status, q.requested_amount, o.amount AS po_amount, q.requested_at,
        q.approved_at, o.ordered_at
 FROM req q FULL OUTER JOIN purchase_orders o ON q.request_id = o.request_id"""
+
+CONSOLIDATED_SPEND = """
+SELECT 'purchase_orders' AS origin, po_id AS source_id, ordered_at AS spent_at, supplier, category, status, amount
+FROM purchase_orders
+UNION ALL
+SELECT DISTINCT 'fuel_purchases', tx_id, tx_ts, station, 'Fuel', NULL, cost FROM fuel_purchases"""

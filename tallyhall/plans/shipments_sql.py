@@ -251,3 +251,31 @@ FROM (
     FROM silver WHERE customer_id IS NOT NULL
 ) WHERE r = 1
 """
+
+CUSTOMER_HISTORY = f"""WITH silver AS ({SILVER_SHIPMENTS}),
+moments AS (
+    SELECT customer_id, order_date, arg_max(struct_pack(a := customer_segment, b := customer_city, c := customer_state,
+           d := customer_country), order_item_id) AS home, count(*) AS n, sum(sales) AS amount
+    FROM silver WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+marked AS (
+    SELECT *, CASE WHEN row_number() OVER w = 1 OR home IS DISTINCT FROM lag(home) OVER w THEN 1 ELSE 0 END AS starts
+    FROM moments WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY order_date) AS version FROM marked),
+versions AS (
+    SELECT customer_id, version, any_value(home) AS home, min(order_date) AS valid_from, sum(n) AS shipments,
+           sum(amount) AS total_sales
+    FROM runs GROUP BY ALL
+)
+SELECT customer_id, CAST(version AS INT) AS version, home.a AS customer_segment, home.b AS customer_city,
+       home.c AS customer_state, home.d AS customer_country, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current,
+       CAST(shipments AS BIGINT) AS shipments, total_sales
+FROM versions"""
+
+SILVER_WITHOUT_FAULTY_FILE = (
+    "WITH others AS (SELECT * FROM shipment_feed WHERE _source_file <> 'shipments_201704_b00.csv') "
+    + SILVER_SHIPMENTS.replace("FROM shipment_feed", "FROM others")
+)

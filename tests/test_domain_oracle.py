@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhall.plans import costing, fleet, ledger, procurement, service
+from tallyhall.plans import costing, fleet, fuel_statement, ledger, procurement, service
 from tallyhall.plans import costing_sql as CQ
 from tallyhall.plans import fleet_sql as FQ
 from tallyhall.plans import ledger_sql as GQ
@@ -45,6 +45,10 @@ CASES = [
     (service.ticket_history, SQ.TICKET_HISTORY),
     (service.ticket_volume_by_type_month, SQ.TICKET_VOLUME_BY_TYPE_MONTH),
     (service.ticket_handling_time, SQ.TICKET_HANDLING_TIME),
+    (procurement.spend_sources_consolidate, PQ.CONSOLIDATED_SPEND),
+    (fuel_statement.fuel_statement_matching, FQ.FUEL_STATEMENT_FINDINGS),
+    (fuel_statement.fleet_panel_refresh, FQ.FLEET_PANEL_RECONCILIATION),
+    (ledger.pnl_by_month, GQ.PNL_BY_MONTH),
     (service.service_records_consolidate, SQ.SERVICE_RECORDS),
 ]
 
