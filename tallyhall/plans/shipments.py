@@ -196,16 +196,18 @@ def read_landing_csv(
     path: str,
     load_times: DataFrame | None = None,
     encoding: str = "ISO-8859-1",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load headed landing CSV files under ``path`` into bronze, untouched, with lineage.
 
     The schema is declared (never inferred) and the header row is checked against it. Headers
     become snake case, ``_source_file`` is the file name, and ``_ingested_at`` is the load time:
     taken from ``load_times`` (``_source_file``, ``_ingested_at``, one row per file) when given,
-    else the time of this load.
+    else the time of this load. Product descriptions may hold line breaks, so each file is read by one
+    task; exports known to have none can be split by turning ``multi_line`` off.
     """
     names = bronze_column_names([h for h, _ in EXPORT_COLUMNS])
-    bronze = read_csv(spark, path, export_schema(), encoding, HEADER_OVERRIDES)
+    bronze = read_csv(spark, path, export_schema(), encoding, HEADER_OVERRIDES, multi_line=multi_line)
     if load_times is None:
         return bronze
     # One load time per landing file: bounded by the file count, so broadcast.

@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,3 +89,40 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, values: lis
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(source)
+
+
+def stage_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Store the coming content of partitions ``values`` beside the table at ``path``, and note that
+    they are to be replaced. The table itself isn't touched."""
+    if not values:
+        return
+    df.write.mode("overwrite").parquet(f"{path}_staged")
+    _note(df.sparkSession, path, df.schema[partition_col], values)
+
+
+def finish_partitions(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Replace the partitions that ``stage_partitions`` noted, if any are left over."""
+    try:
+        noted = [r[0] for r in spark.read.parquet(f"{path}_noted").collect()]
+    except AnalysisException:
+        return
+    if noted:
+        staged = spark.read.parquet(f"{path}_staged")
+        replace_partitions(staged, path, partition_col, noted)
+        _note(spark, path, staged.schema[partition_col], [])
+
+
+def swap_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """``replace_partitions`` for tables whose old rows can't be made again.
+
+    Moving partitions in isn't atomic, and a stop in between can leave one without its rows. Here the
+    new content is complete on storage before the first partition changes. Call
+    ``finish_partitions`` before reading the table again, so that a stopped replacement is completed.
+    """
+    stage_partitions(df, path, partition_col, values)
+    finish_partitions(df.sparkSession, path, partition_col)
+
+
+def _note(spark: SparkSession, path: str, field: T.StructField, values: list) -> None:
+    noted = spark.createDataFrame([(v,) for v in values], T.StructType([field]))
+    noted.coalesce(1).write.mode("overwrite").parquet(f"{path}_noted")

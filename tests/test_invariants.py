@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 from tallyhall.functions.columns import parse_us_datetime
 from tallyhall.operators.numbering import number_rows
 from tallyhall.plans import ledger, logistics, scoring, shipment_loads, shipments
+from tallyhall.plans.shipment_loads import LoadRunner, read_partitioned_silver, silver_month_changes
 from tallyhall.sources.landing import read_csv
+from tallyhall.sources.load_log import load_times
+from tallyhall.sources.warehouse import replace_partitions, stage_partitions
 from tallyhall.streaming.shipments import SilverStream
 
 
@@ -250,6 +253,30 @@ def test_stream_keeps_split_and_late_loads(spark, small_dir, tmp_path):
     assert sink.bronze().count() == feed.count()
 
 
+def test_a_merge_stopped_with_a_month_gone_ends_complete(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/shipment_feed.parquet").where("_ingested_at < '2015-08-01'").cache()
+    loads = load_times(feed)
+    runner = LoadRunner(spark, str(tmp_path))
+    runner.apply_silver(feed, loads[:-1])
+    rows, months = silver_month_changes(
+        read_partitioned_silver(spark, runner.silver_path), runner.rows(feed, loads[-1:])
+    )
+    stage_partitions(rows, runner.silver_path, "order_month", months)
+    replace_partitions(rows.limit(0), runner.silver_path, "order_month", months[:1])
+    merged = LoadRunner(spark, str(tmp_path)).apply_silver(feed)
+    expected = Counter(tuple(r) for r in shipments.build_silver(feed).collect())
+    assert Counter(tuple(r) for r in merged.collect()) == expected
+
+
+def test_landing_text_with_line_breaks_stays_one_row(spark, tmp_path):
+    names = [name for name, _ in shipments.EXPORT_COLUMNS]
+    values = {"Order Item Id": "1", "Product Name": '"Rack\n19"" black"', "Order Id": "2"}
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    rows = shipments.read_landing_csv(spark, str(tmp_path))
+    assert [(r.order_item_id, r.product_name) for r in rows.collect()] == [(1, 'Rack\n19" black')]
+    assert rows.select("order_id").collect() == [(2,)]
+
+
 def test_csv_keeps_quotes_commas_backslashes_and_line_breaks(spark, tmp_path):
     said = ['say "hi"', '19" rack, black', "a\\b", "two\nlines", '"']
     (tmp_path / "x.csv").write_text(
