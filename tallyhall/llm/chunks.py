@@ -7,26 +7,41 @@ its chunks in order. Words repeat so often that most chunks come from a small ca
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 
-#: Chunks that one Python worker remembers. When the cache is full it starts again from empty.
+#: Chunks that one Python worker remembers. When the cache is full the older half goes.
 CACHED_CHUNKS = 800_000
 #: Marks that often follow a word. They are tokens of their own, so the word is looked up alone.
 MARKS = ".,;:!?#$%&*"
 
 
+#: How the strings of special tokens begin. They are the only ones whose case always matters.
+SPECIAL = "<|"
+
+
+def is_plain(chunk: str) -> bool:
+    """Whether a chunk is a single word of ASCII letters."""
+    return chunk.isascii() and chunk.isalpha()
+
+
 class ChunkIds:
-    """Ids of texts by way of ``encode_new``, which encodes a list of chunks not seen before."""
+    """Ids of texts by way of ``encode_new``, which encodes a list of chunks not seen before.
+
+    For a tokenizer that reads text in lower case, ``ignore_case`` saves looking up each spelling.
+    """
 
     def __init__(
         self,
         encode_new: Callable[[Sequence[str]], Iterable[Sequence[int]]],
+        ignore_case: bool = False,
         cached: int = CACHED_CHUNKS,
     ):
         self.encode_new = encode_new
+        self.ignore_case = ignore_case
         self.cached = cached
         self.known: dict[str, bytes] = {}
 
@@ -36,20 +51,27 @@ class ChunkIds:
 
     def parts(self, text: str | None) -> list[bytes]:
         """The ids of each chunk of ``text`` in order, as ``encode`` strings them together."""
-        chunks = (text or "").replace("\n", " ").split(" ")
-        try:
-            return list(map(self.known.__getitem__, chunks))
-        except KeyError:
-            pass
+        text = (text or "").replace("\n", " ")
+        if self.ignore_case and SPECIAL not in text:
+            text = text.encode().lower().decode()  # ASCII letters only; others may depend on their place
+        chunks = text.split(" ")
+        unknown = set(chunks).difference(self.known)
+        if unknown:
+            self.learn(unknown, chunks)
+        return list(map(self.known.__getitem__, chunks))
+
+    def learn(self, unknown: Iterable[str], chunks: Iterable[str]) -> None:
+        """Encode ``unknown``, those of ``chunks`` that aren't remembered."""
         if len(self.known) > self.cached:
-            self.known = {}
-        parts = {c: split_marks(c) for c in chunks if c not in self.known}
-        new = [p for p in dict.fromkeys(p for s in parts.values() for p in s) if p not in self.known]
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            unknown = set(chunks).difference(self.known)
+        parts = {c: split_marks(c) for c in unknown}
+        new = list({p for s in parts.values() for p in s}.difference(self.known))
         for part, ids in zip(new, self.encode_new(new), strict=True):
             self.known[part] = pack(f"<{len(ids)}I", *ids)
         for chunk, split in parts.items():
-            self.known[chunk] = b"".join([self.known[p] for p in split])
-        return list(map(self.known.__getitem__, chunks))
+            if len(split) > 1:
+                self.known[chunk] = b"".join([self.known[p] for p in split])
 
 
 def split_marks(chunk: str) -> tuple[str, ...]:

@@ -10,6 +10,9 @@ Every window is filed under the smallest hash of the digits within it. Equal win
 smallest digits, and a stretch of some 35 windows in a row (20 for the longer digits) has one and
 the same. Both passes sort such stretches as one row each; the last one looks at single windows, and
 only in stretches that agree in part.
+
+Strings are told apart by hashes: by two of 64 bits each in general, and by one where they share the
+digits or the first 64 bytes.
 """
 
 from __future__ import annotations
@@ -79,7 +82,7 @@ def stretches(text: bytes, digit: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(whole)) - 1
     smallest = digits[(least[first] & np.uint64(0xFFFFFF)).astype(np.int64)]
     content = (whole[first] ^ (whole[last] * _MIX)) * _MIX
-    return smallest.view(np.int64), (content >> np.uint64(32)).astype(np.int64), first, last - first
+    return smallest.view(np.int64), content.view(np.int64), first, last - first
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -191,28 +194,30 @@ def filed_stretches(docs: DataFrame, digit: int) -> DataFrame:
 
 
 def single_windows(pieces: DataFrame) -> DataFrame:
-    """(window, doc_id, at): a hash of each window in ``piece``."""
+    """(window, opening, doc_id, at): hashes of each window in ``piece`` and of its first 64 bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             doc_id, at, more = (c.to_numpy() for c in batch.columns[:3])
-            whole = window_hashes(b"".join(batch.column(3).to_pylist()))[WINDOW]
+            hashes = window_hashes(b"".join(batch.column(3).to_pylist()))
             start = np.cumsum(more + WINDOW) - more - WINDOW
             n = more + 1
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            places = np.repeat(start, n) + step
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(whole[np.repeat(start, n) + step].view(np.int64)),
+                    pa.array(hashes[WINDOW][places].view(np.int64)),
+                    pa.array(hashes[64][places].view(np.int64)),
                     pa.array(np.repeat(doc_id, n)),
                     pa.array(np.repeat(at, n) + step),
                 ],
-                ["window", "doc_id", "at"],
+                ["window", "opening", "doc_id", "at"],
             )
 
     return pieces.select("doc_id", "at", "more", "piece").mapInArrow(
-        cut, "window long, doc_id long, at long"
+        cut, "window long, opening long, doc_id long, at long"
     )
 
 
@@ -225,7 +230,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     first = stored(sifted(filed_stretches(docs, DIGITS[0])).drop("piece"), "short-digits")
     partly = _with_text(docs, _spans(first.where("open")), "inner")
     second = stored(sifted(filed_stretches(partly, DIGITS[1])), "long-digits")
-    single = _repeats(single_windows(second.where("open")), ["window"], [])
+    single = _repeats(single_windows(second.where("open")), ["window", "opening"], [])
     return (
         first.where("not open").select(*run)
         .unionByName(second.where("not open").select(*run))
@@ -310,7 +315,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series(
-            [without(t, s)[0].decode(errors="ignore") for t, s in zip(texts, spans, strict=True)]
+            [t if t is None else without(t, s)[0].decode(errors="ignore") for t, s in zip(texts, spans, strict=True)]
         )
 
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
@@ -319,7 +324,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     touched = F.col("spans").isNotNull()
     text = F.col("row.text").cast("string").cast("binary")
     left = found.select(
-        "row", touched.alias("touched"), F.when(touched, cut(text, "spans")).alias("left")
+        "row", touched.alias("touched"), F.when(touched, cut(F.when(touched, text), "spans")).alias("left")
     ).where(~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.when(F.col("touched"), F.col("left")).otherwise(F.col("row.text"))}
     if "n_chars" in docs.columns:

@@ -14,9 +14,9 @@ import base64
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from tallyhall.sources.tables import read_table
 #: A file is closed once it is this long. One read fetches at most as much, beyond single records.
 FILE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
+#: Bytes of archives that one task reads back.
+TASK_BYTES = 32 << 20
 #: Unwanted bytes between two records that a read may fetch to save another read.
 GAP_BYTES = 64 << 10
 #: The standard's name for revisits of an identical payload.
@@ -122,31 +124,31 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         ).alias("original"),
     )
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         out, file, offset = None, "", 0
         for batch in batches:
             index = []
-            for page_id, url, html, original in batch.itertuples(index=False):
+            for page_id, url, html, original in zip(*batch.columns, strict=True):
                 if out is None or offset >= FILE_BYTES:
                     if out is not None:
                         out.close()
                     file, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/{file}", compression=None)
-                page_id = None if pd.isna(page_id) else int(page_id)
-                refers_to = None if pd.isna(original) or original == page_id else int(original)
-                payload = html.encode()
+                page_id, url, original = page_id.as_py(), url.as_py(), original.as_py()
+                refers_to = None if original == page_id else original
+                payload = html.as_py().encode()
                 digest = payload_digest(payload)
                 data = make_record(page_id, url, digest, refers_to, payload)
                 out.write(data)
                 index.append((page_id, url, file, offset, len(data), digest))
                 offset += len(data)
-            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
+            yield record_batch(index, INDEX)
         if out is not None:
             out.close()
 
-    return stored(rows.mapInPandas(write, INDEX), "archive-index")
+    return stored(rows.mapInArrow(write, INDEX), "archive-index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -157,32 +159,44 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     and fetches neighbours together. A record that doesn't match its digest raises ValueError.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         source, opened = None, None
         for batch in batches:
-            for file, start, ranges in stretches(batch):
+            for file, start, ranges in stretches(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
                 if file != opened:
                     if source is not None:
                         source.close()
                     source, opened = store.open_input_file(f"{root}/{file}"), file
                 data = source.read_at(ranges[-1][1] - start, start)
-                rows = [parse_record(data[a - start : b - start]) for a, b in ranges]
-                found = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
-                yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield record_batch([parse_record(data[a - start : b - start]) for a, b in ranges], RECORD)
         if source is not None:
             source.close()
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions(
+    # Index rows are tiny, so the number of tasks follows from the bytes that they point to.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions(
         "file", "offset"
-    ).mapInPandas(read, RECORD)
+    ).mapInArrow(read, RECORD)
 
 
-def stretches(places: pd.DataFrame) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
-    """(file, start, [(start, end) of each record]) of the reads that cover the sorted places."""
+def record_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of ``long`` and ``string`` columns as Arrow data, which keeps large numbers exact beside
+    nulls."""
+    fields = [f.split() for f in schema.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    types = {"long": pa.int64(), "string": pa.string()}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, types[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields]
+    )
+
+
+def stretches(places: Iterable[tuple[str, int, int]]) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
+    """(file, start, [(start, end) of each record]) of the reads that cover the sorted places (file,
+    offset, length)."""
     file, ranges = None, []
-    for at, offset, length in places.itertuples(index=False):
+    for at, offset, length in places:
         end = offset + length
         if ranges and (
             at != file or offset - ranges[-1][1] > GAP_BYTES or end - ranges[0][0] > READ_BYTES

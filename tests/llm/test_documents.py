@@ -131,6 +131,16 @@ def test_passages_equal_brute_force(odd_documents, odd_rows, spark):
     assert kept.columns == odd_documents.columns
 
 
+def test_a_common_phrase_alone_removes_nothing(spark):
+    """Many random texts of a window or a little more that share 32 bytes have no window in common."""
+    texts = spark.range(260_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("licensed under these same terms:"), F.md5(F.col("id").cast("string")))
+        .alias("text"),
+    )
+    assert repeated_passages.remaining_texts(texts).where("n_removed > 0").count() == 0
+
+
 def test_base_scores_equal_word_counts(odd_documents, odd_rows):
     held = odd_documents.withColumn("held_out", F.col("doc_id").isin(3, 9))
     got = word_classes.score_documents(held).collect()

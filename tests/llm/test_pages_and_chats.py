@@ -24,6 +24,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert web_archive.write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_large_page_ids_stay_exact_beside_nulls(spark, tmp_path):
+    large = 1 << 60
+    rows = [(large + 1, "u", "same"), (large + 2, "u", "same"), (None, "u", "same"), (large + 3, "u", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    index = web_archive.write_archives(pages, str(tmp_path))
+    found = {(r.page_id, r.refers_to, r.payload) for r in web_archive.read_records(index, str(tmp_path)).collect()}
+    assert found == {(large + 1, large + 2, None), (large + 2, None, "same"), (None, None, "same"), (large + 3, None, "other")}
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Made-up turns, with a repeated one, one without text and one without a speaker.
     rows = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 2, "bob", None),
