@@ -11,7 +11,7 @@ smallest digits, and a stretch of some 35 windows in a row (20 for the longer di
 the same. Both passes sort such stretches as one row each; the last one looks at single windows, and
 only in stretches that agree in part.
 
-Strings are told apart by hashes: by two of 64 bits each in general, and by one where they share the
+Strings are told apart by hashes: by more than 100 bits in general, and by 64 where they share the
 digits or the first 64 bytes.
 """
 
@@ -33,7 +33,7 @@ WINDOW = 100
 #: Bytes that the first and the second pass sort by.
 DIGITS = (32, 64)
 #: Windows hashed at once; a longer text is taken in parts.
-PART = 1 << 22
+PART = 1 << 20
 #: The lower bits of ``at`` hold a place in the text, the upper ones tell texts of one id apart.
 PLACE_BITS = 40
 
@@ -82,7 +82,8 @@ def stretches(text: bytes, digit: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(whole)) - 1
     smallest = digits[(least[first] & np.uint64(0xFFFFFF)).astype(np.int64)]
     content = (whole[first] ^ (whole[last] * _MIX)) * _MIX
-    return smallest.view(np.int64), content.view(np.int64), first, last - first
+    # Different digits with one number only cost time, so 40 bits do and shorten what is shuffled.
+    return (smallest >> np.uint64(24)).astype(np.int64), content.view(np.int64), first, last - first
 
 
 def _texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -129,7 +130,7 @@ def sifted(rows: DataFrame) -> DataFrame:
                 continue
             table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch])
             table = table.combine_chunks()
-            digit, content, more, doc_id, at = (c.to_numpy() for c in table.columns[:5])
+            digit, more, content, doc_id, at = (c.to_numpy() for c in table.columns[:5])
             same_digit = digit[1:] == digit[:-1]
             same = same_digit & (content[1:] == content[:-1]) & (more[1:] == more[:-1])
             first = np.flatnonzero(np.append(True, ~same))
@@ -150,7 +151,7 @@ def sifted(rows: DataFrame) -> DataFrame:
 
     order = ["digit", "content", "more", "doc_id", "at"]
     return (
-        rows.select(*order, "piece").repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.select("digit", "more", "content", "doc_id", "at", "piece").repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(compare, "doc_id long, at long, more long, piece binary, open boolean")
     )
 
