@@ -11,7 +11,7 @@ smallest digits, and a stretch of some 35 windows in a row (20 for the longer di
 the same. Both passes sort such stretches as one row each; the last one looks at single windows, and
 only in stretches that agree in part.
 
-Strings are told apart by hashes: by more than 100 bits in general, and by 64 where they share the
+Strings are told apart by hashes: by 96 bits or more in general, and by 64 where they share the
 digits or the first 64 bytes.
 """
 
@@ -210,7 +210,7 @@ def single_windows(pieces: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(hashes[WINDOW][places].view(np.int64)),
-                    pa.array(hashes[64][places].view(np.int64)),
+                    pa.array((hashes[64][places] >> np.uint64(32)).astype(np.int64)),
                     pa.array(np.repeat(doc_id, n)),
                     pa.array(np.repeat(at, n) + step),
                 ],
