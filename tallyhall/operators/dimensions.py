@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.columns import date_key
 from tallyhall.operators.numbering import number_rows
+from tallyhall.session import freeze
 
 
 def build_dimension(df: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
@@ -16,7 +17,8 @@ def build_dimension(df: DataFrame, attributes: Sequence[str], key: str) -> DataF
 
     Text compares by code point and case-sensitively, with no trimming. The key comes first.
     """
-    members = df.select(*attributes).distinct()
+    # Numbering reads the members twice, so they are kept; they are far fewer than the rows.
+    members = freeze(df.select(*attributes).distinct())
     numbered = number_rows(members, list(attributes), key)
     return numbered.select(F.col(key).cast("long").alias(key), *attributes)
 

@@ -225,17 +225,20 @@ def store_monthly_totals(totals: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_recent_months(
-    spark: SparkSession, totals: DataFrame, path: str, as_of: dt.date, months: int
+    spark: SparkSession, entries: DataFrame, path: str, as_of: dt.date, months: int
 ) -> DataFrame:
     """Replace only the ``months`` latest months up to ``as_of`` in the month-partitioned table at
-    ``path`` with the rows of ``totals`` for those months; earlier months keep their stored
+    ``path`` with the totals of ``entries`` for those months; earlier months keep their stored
     values and months after ``as_of`` are not loaded. A window month that has become empty is
     cleared instead of keeping stale rows. Returns the stored table.
     """
     first = dt.date(as_of.year, as_of.month, 1)
     window = [_add_months(first, -i) for i in range(months - 1, -1, -1)]
-    rows = totals.where(F.col("month").isin(*[F.lit(m) for m in window]))
-    replace_partitions(rows, path, "month", window)
+    # Copies of an entry are equal, so only the window's postings need to be read and deduplicated.
+    recent = entries.where(
+        (F.col("posting_date") >= F.lit(window[0])) & (F.col("posting_date") < F.lit(_add_months(first, 1)))
+    )
+    replace_partitions(monthly_cost_totals(recent), path, "month", window)
     return spark.read.parquet(path)
 
 

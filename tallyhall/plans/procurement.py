@@ -24,7 +24,7 @@ REJECTED = "REJECTED"
 def unique_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id."""
     return latest_per_key(
-        requests.distinct(),
+        requests,
         ["request_id"],
         [Order("approved_at", descending=True, nulls_last=False), Order("requested_at", descending=True, nulls_last=True)],
     )

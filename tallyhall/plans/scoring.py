@@ -46,9 +46,9 @@ def features(silver: DataFrame) -> DataFrame:
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -60,7 +60,7 @@ def risk_pipeline() -> Pipeline:
     model = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, standardization=True
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train(silver: DataFrame, before: dt.date) -> PipelineModel:

@@ -186,8 +186,9 @@ def check_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_fact_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing surrogate keys, lost silver rows and multiplied fact rows."""
     _, silver = _layers(spark, source_dir)
-    star = S.build_star(silver)
-    return fact_foreign_keys(star.fact, silver)
+    # Four counts read the fact, so its keys are kept.
+    fact = freeze(S.build_star(silver).fact.select(S.ITEM_KEY, *SURROGATE_KEYS))
+    return fact_foreign_keys(fact, silver)
 
 
 def check_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:

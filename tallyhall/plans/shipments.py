@@ -536,10 +536,19 @@ def shipments_gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star(silver, wh).fact
 
 
+#: What the reporting view is made of.
+VIEW_COLUMNS = [
+    "order_item_id", "order_id", "order_date", "shipping_date", *CUSTOMER_ATTRS, *PRODUCT_ATTRS, *GEOGRAPHY_ATTRS,
+    *MODE_ATTRS, *[m for m in FACT_MEASURES if m != "delivery_delta"],
+]
+
+
 def report_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reporting view of the star, built from the raw feed for one report run.
 
-    The view reads silver four times (facts and three member sets); the branches share one
-    deduplicating shuffle, which Spark reuses, so silver is not stored first.
+    The view reads silver four times (facts and three member sets), so the feed is deduplicated once
+    and the columns that reports use are stored.
     """
-    return member_view(silver_from_source(spark, source_dir))
+    warehouse = Warehouse(spark, new_run_dir(spark, "report"))
+    silver = silver_from_source(spark, source_dir).select(*VIEW_COLUMNS)
+    return member_view(warehouse.replace(silver, "silver", "report_rows"))
