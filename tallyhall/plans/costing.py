@@ -24,7 +24,7 @@ from tallyhall.functions.columns import month_start, ratio
 from tallyhall.operators.combine import drill_across
 from tallyhall.operators.dedup import drop_copies
 from tallyhall.operators.joins import lookup_join
-from tallyhall.operators.periods import shift_months, year_to_date, zero_fill
+from tallyhall.operators.periods import prior_year, shift_months, year_to_date, zero_fill
 from tallyhall.session import freeze, new_run_dir
 from tallyhall.sources.tables import read_table
 from tallyhall.sources.warehouse import Warehouse, replace_partitions
@@ -120,6 +120,28 @@ def ytd_table(cube: DataFrame) -> DataFrame:
     )
 
 
+def cost_change_drivers(ytd: DataFrame) -> DataFrame:
+    """The change of each activity's year-to-date cost against a year earlier, split by its causes.
+
+    ``volume_effect`` is what the change in activity would have cost at last year's unit cost, and
+    ``unit_cost_effect`` what the change in unit cost makes at this year's activity. They add up to the
+    change. Without a driver in both years, as for shared overhead, all of it is ``unexplained``.
+    """
+    dated = ytd.select(*GRAIN, "cost_ytd", "driver_ytd", F.year("month").alias("_year"), F.month("month").alias("_month"))
+    for value in ("cost_ytd", "driver_ytd"):
+        dated = prior_year(dated, ["company", "activity"], value, "_year", "_month", f"prior_{value}")
+    driver, prior_driver = F.col("driver_ytd").cast("double"), F.col("prior_driver_ytd").cast("double")
+    unit, prior_unit = ratio("cost_ytd", "driver_ytd"), ratio("prior_cost_ytd", "prior_driver_ytd")
+    change = (F.col("cost_ytd") - F.col("prior_cost_ytd")).cast(MONEY_SUM)
+    driven = (driver != 0) & (prior_driver != 0)
+    return dated.where(F.col("prior_cost_ytd").isNotNull()).select(
+        *GRAIN, "cost_ytd", "prior_cost_ytd", "driver_ytd", "prior_driver_ytd", change.alias("cost_change"),
+        F.when(driven, (driver - prior_driver) * prior_unit).alias("volume_effect"),
+        F.when(driven, (unit - prior_unit) * driver).alias("unit_cost_effect"),
+        F.when(driven, F.lit(0)).otherwise(change).cast(MONEY_SUM).alias("unexplained"),
+    )
+
+
 def allocation_table(ytd: DataFrame, groups: DataFrame) -> DataFrame:
     """Weights and allocated shared overhead per (company, activity, month), year to date."""
     shared = shared_activities(groups).withColumn("_shared", F.lit(True))
@@ -307,6 +329,11 @@ def cost_driver_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
     return ytd_table(freeze(_cube(spark, source_dir)))
 
 
+def unit_cost_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date cost changes split into activity volume and unit cost."""
+    return cost_change_drivers(ytd_table(freeze(_cube(spark, source_dir))))
+
+
 def overhead_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared overhead allocated to activities by weight, year to date."""
     inputs = CostInputs.from_source(spark, source_dir)

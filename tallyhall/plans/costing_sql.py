@@ -105,3 +105,16 @@ SELECT site, month, count(*) FILTER (WHERE late) AS late_entries, coalesce(sum(a
        sum(amount) AS current_amount
 FROM (SELECT *, loaded_at >= TIMESTAMPTZ '2018-07-01 00:00:00+00' AS late FROM e)
 GROUP BY site, month HAVING count(*) FILTER (WHERE late) > 0"""
+
+UNIT_COST_CHANGE_DRIVERS = f"""WITH {_BASE},
+pairs AS (
+    SELECT a.company, a.activity, a.month, a.cost_ytd, b.cost_ytd AS prior_cost_ytd, a.driver_ytd, b.driver_ytd AS prior_driver_ytd,
+           a.cost_ytd::DOUBLE AS c, b.cost_ytd::DOUBLE AS pc, a.driver_ytd::DOUBLE AS d, b.driver_ytd::DOUBLE AS pd
+    FROM ytd a JOIN ytd b ON a.company IS NOT DISTINCT FROM b.company AND a.activity IS NOT DISTINCT FROM b.activity
+     AND b.month = a.month - INTERVAL 1 YEAR
+)
+SELECT company, activity, month, cost_ytd, prior_cost_ytd, driver_ytd, prior_driver_ytd, cost_ytd - prior_cost_ytd AS cost_change,
+       CASE WHEN d <> 0 AND pd <> 0 THEN (d - pd) * (pc / pd) END AS volume_effect,
+       CASE WHEN d <> 0 AND pd <> 0 THEN (c / d - pc / pd) * d END AS unit_cost_effect,
+       CASE WHEN d <> 0 AND pd <> 0 THEN 0 ELSE cost_ytd - prior_cost_ytd END AS unexplained
+FROM pairs"""

@@ -279,3 +279,32 @@ SILVER_WITHOUT_FAULTY_FILE = (
     "WITH others AS (SELECT * FROM shipment_feed WHERE _source_file <> 'shipments_201704_b00.csv') "
     + SILVER_SHIPMENTS.replace("FROM shipment_feed", "FROM others")
 )
+
+ORDER_GAPS = f"""WITH totals AS (
+    SELECT order_id, max(CAST(sales_per_customer AS DECIMAL(12,2))) AS order_total,
+           count(*) FILTER (WHERE ok) AS silver_items, coalesce(sum(v) FILTER (WHERE ok), 0) AS silver_amount,
+           count(*) FILTER (WHERE NOT ok) AS rejected_items, coalesce(sum(v) FILTER (WHERE NOT ok), 0) AS rejected_amount
+    FROM (SELECT *, coalesce(s_ts >= o_ts, false) AS ok, CAST(order_item_total AS DECIMAL(12,2)) AS v FROM ({LATEST_ITEM_VERSIONS}))
+    GROUP BY order_id
+)
+SELECT *, order_total - silver_amount - rejected_amount AS missing_amount FROM totals WHERE order_total <> silver_amount"""
+
+OPEN_SHIPMENTS_BY_DAY = f"""WITH silver AS (
+    SELECT shipping_mode, order_date::DATE AS o, shipping_date::DATE AS s, days_for_shipment_scheduled AS n, sales
+    FROM ({SILVER_SHIPMENTS})
+),
+days AS (SELECT unnest(generate_series(min(o), max(s), INTERVAL 1 DAY))::DATE AS day FROM silver)
+SELECT day, m.shipping_mode, count(*) FILTER (WHERE o = day) AS ordered, count(*) FILTER (WHERE s = day) AS shipped,
+       count(*) FILTER (WHERE s > day) AS open_shipments, count(*) FILTER (WHERE s > day AND o + n <= day) AS overdue_shipments,
+       coalesce(sum(sales) FILTER (WHERE s > day), 0) AS open_sales
+FROM days CROSS JOIN (SELECT DISTINCT shipping_mode FROM silver) m
+LEFT JOIN silver r ON r.shipping_mode IS NOT DISTINCT FROM m.shipping_mode AND o <= day AND s >= day
+GROUP BY ALL"""
+
+_PERSONAL = ["customer_email", "customer_fname", "customer_lname", "customer_password", "customer_street"]
+BRONZE_WITHOUT_INACTIVE_CUSTOMERS = f"""WITH active AS (
+    SELECT DISTINCT customer_id FROM shipment_feed
+    WHERE customer_id IS NOT NULL AND {_parsed('order_date')} >= TIMESTAMP '2017-01-01'
+)
+SELECT f.* REPLACE ({', '.join(f'CASE WHEN a.customer_id IS NOT NULL THEN f.{c} END AS {c}' for c in _PERSONAL)})
+FROM shipment_feed f LEFT JOIN active a ON a.customer_id = f.customer_id"""

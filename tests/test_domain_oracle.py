@@ -16,6 +16,7 @@ CASES = [
     (costing.monthly_cost_driver_cube, CQ.MONTHLY_COST_DRIVER_CUBE),
     (costing.unit_cost, CQ.UNIT_COST),
     (costing.cost_driver_ytd, CQ.COST_DRIVER_YTD),
+    (costing.unit_cost_change_drivers, CQ.UNIT_COST_CHANGE_DRIVERS),
     (costing.overhead_allocation, CQ.OVERHEAD_ALLOCATION),
     (costing.loaded_unit_cost, CQ.LOADED_UNIT_COST),
     (costing.cost_model_refresh, CQ.LOADED_UNIT_COST),

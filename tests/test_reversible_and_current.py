@@ -11,7 +11,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.plans import costing, customer_history, fuel_statement, ledger, logistics, monthly_figures
+from tallyhall.plans import (
+    costing,
+    customer_erasure,
+    customer_history,
+    fuel_statement,
+    ledger,
+    logistics,
+    monthly_figures,
+)
 from tallyhall.plans import shipment_loads as L
 from tallyhall.plans import shipments as S
 from tallyhall.plans.shipment_withdrawal import FAULTY_FILE, ReversibleShipments
@@ -159,3 +167,28 @@ def test_figures_follow_every_load(spark, data_root, at_once):
     assert log == want
     assert {r.month: tuple(r)[1:] for r in figures.figures().collect()} == before
     feed.unpersist()
+
+
+def test_no_file_keeps_an_erased_value(spark, tmp_path):
+    """Made-up customers: one who still orders, one who stopped, and a row without a customer."""
+    rows = [("a.csv", 1, "5/1/2017 1:00", "ann@x.test"), ("b.csv", 1, "5/1/2015 1:00", "ann@x.test"),
+            ("b.csv", 2, "5/1/2015 1:00", "bob@x.test"), ("c.csv", None, "5/1/2018 1:00", "who@x.test"),
+            ("d.csv", 2, "not a date", None)]
+    others = customer_erasure.PERSONAL[1:]
+    bronze = spark.createDataFrame(rows, "_file string, customer_id long, order_date string, customer_email string")
+    bronze = bronze.withColumns({c: F.lit(None).cast("string") for c in others})
+    path = str(tmp_path / "bronze")
+    bronze.write.partitionBy("_file").parquet(path)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "bronze").rglob("*.parquet")}
+
+    before = files()
+    since = dt.datetime(2017, 1, 1)
+    kept = customer_erasure.erase_inactive_customers(spark, path, since)
+    assert Counter(r.customer_email for r in kept.collect()) == {"ann@x.test": 2, None: 3}
+    after = files()
+    assert {p.parent.name for p in before.keys() & after.keys()} == {"_file=a.csv", "_file=d.csv"}
+    assert not any(name in p.read_bytes() for p in tmp_path.rglob("*") if p.is_file() for name in (b"bob@", b"who@"))
+    customer_erasure.erase_inactive_customers(spark, path, since)
+    assert files() == after
