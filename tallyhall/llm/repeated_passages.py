@@ -17,7 +17,6 @@ digits or the first 64 bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
