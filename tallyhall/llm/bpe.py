@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.chunks import ChunkIds, id_lists, is_plain
+from tallyhall.llm.chunks import ChunkIds, id_lists, is_latin_word, letter_forms
 from tallyhall.sources.tables import read_table
 
 #: Stands for the end of a word inside the automaton; byte-level letters don't include it.
@@ -59,8 +59,8 @@ class PrefixBpe:
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = i
             self.made_of.setdefault(vocabulary[left + right], (i, *pair))
-        #: Whether a word of ASCII letters is only put in lower case before it is encoded.
-        self.folds_words = self.split(self.normalize("Ab")) == [("ab", (0, 2))]
+        self.forms = letter_forms(rules)
+        self.ignores_case = self.forms.get(ord("A"), "A") == self.forms.get(ord("a"))
         self.endings = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if token.endswith(self.suffix) and token != self.suffix:
@@ -137,8 +137,8 @@ class PrefixBpe:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens give those tokens' ids."""
-        if self.folds_words and is_plain(text):
-            return self.encode_word(text.lower())
+        if self.forms and is_latin_word(text):
+            return self.encode_word(text.translate(self.forms))
         ids: list[int] = []
         for part in self.at_special.split(text):
             if part in self.special:
@@ -174,7 +174,7 @@ class DecodedParts(dict[bytes, str]):
 def prefix_ids(definition: str) -> tuple[ChunkIds, DecodedParts]:
     """Encoder and decoder with the words they have met; a worker keeps them from task to task."""
     bpe = PrefixBpe(definition)
-    return ChunkIds(lambda new: map(bpe.encode, new), bpe.folds_words), DecodedParts(bpe)
+    return ChunkIds(bpe.encode, bpe.ignores_case), DecodedParts(bpe)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

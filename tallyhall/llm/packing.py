@@ -8,7 +8,6 @@ only where no open one has room.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator, Sequence
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.chunks import ChunkIds, id_lists
+from tallyhall.llm.chunks import ChunkIds, id_lists, is_latin_word, letter_forms
 from tallyhall.llm.storage import stored
 from tallyhall.sources.tables import read_table
 
@@ -67,24 +66,14 @@ def library_ids(definition: str) -> ChunkIds:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-    ends = {i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
-
-    def encode(chunks: Sequence[str]) -> list[Sequence[int]]:
-        # Words of letters only are encoded as one text, whose ids are cut where words end.
-        words = [c for c in chunks if ends and c.isalpha()]
-        ids = tokenizer.encode(" ".join(words), add_special_tokens=False).ids
-        cuts = [0, *(k for k, i in enumerate(ids, 1) if i in ends)]
-        if len(cuts) != len(words) + 1:  # the tokenizer has another notion of letters
-            words, cuts = [], [0]
-        found = {w: ids[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
-        rest = [c for c in chunks if c not in found]
-        if rest:
-            found |= zip(rest, (e.ids for e in tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
-        return [found[c] for c in chunks]
-
-    folds_case = all(encode([w]) == encode([w.lower()]) for w in ("Ab", "ZY"))
-    return ChunkIds(encode, folds_case)
+    forms, model = letter_forms(tokenizer), tokenizer.model
+
+    def encode(chunk: str) -> list[int]:
+        if forms and is_latin_word(chunk):
+            return [token.id for token in model.tokenize(chunk.translate(forms))]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    return ChunkIds(encode, ignore_case=forms.get(ord("A"), "A") == forms.get(ord("a")))
 
 
 def token_pieces(
