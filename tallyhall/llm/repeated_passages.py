@@ -336,6 +336,7 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
 
 def document_remainders(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the table."""
-    return remaining_texts(read_table(spark, source_dir, "documents")).select(
+    remainders = remaining_texts(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+    return stored(remainders, "remainders")

@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.session import new_run_dir
 
+#: Most bytes that Spark gathers for a Python worker at once. It holds each batch several times
+#: outside the heap, which at its own limit of 64 MB takes up to a gigabyte for two tasks.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand texts to Python workers in batches of ``BATCH_BYTES``."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return a scan of it.
@@ -15,7 +34,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     when an executor is lost. Parquet keeps the copy compressed, unlike a checkpoint.
     """
     path = f"{new_run_dir(df.sparkSession, label)}"
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
