@@ -301,8 +301,8 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     Of rows that repeat that id, one stays. Documents without words or without an id all stay.
     """
     groups = alike_groups(docs, n, percent)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
-    kept = docs.join(dropped.distinct(), docs["doc_id"] == F.col("dropped"), "left_anti")
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
     with_id = kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     return with_id.unionByName(kept.where(F.col("doc_id").isNull()))
 
