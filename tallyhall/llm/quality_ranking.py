@@ -9,17 +9,18 @@ the strengths that leaves out as large a share of the documents as the labels ca
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.storage import where_measured
+from tallyhall.llm.storage import stored, where_measured
+from tallyhall.operators.numbering import number_rows
 from tallyhall.sources.tables import read_table
 
-#: Labelled documents that a fit reads at most, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 20_000
 #: Preference pairs for each training document.
 PAIRS = 8
 #: Scores from here on keep a document. The score quantile named above is mapped to it.
@@ -77,6 +78,14 @@ def text_features(docs: DataFrame) -> DataFrame:
     )
 
 
+def strength(weights: Sequence[float]) -> Column:
+    """The weighted sum of a document's FEATURES."""
+    total = F.lit(0.0)
+    for name, weight in zip(FEATURES, weights, strict=True):
+        total = total + F.coalesce(F.col(name), F.lit(0.0)) * F.lit(weight)
+    return total
+
+
 @dataclass(frozen=True)
 class Ranking:
     """A fitted model: ``strength = sum(weights * features)``, and the strength at the cut."""
@@ -86,60 +95,89 @@ class Ranking:
 
     def score(self) -> Column:
         """0 to 1, rising with the strength; ``CUT`` at ``cut_strength``."""
-        strength = F.lit(0.0)
-        for name, weight in zip(FEATURES, self.weights, strict=True):
-            strength = strength + F.coalesce(F.col(name), F.lit(0.0)) * F.lit(weight)
-        odds = F.exp(F.greatest(F.lit(-500.0), F.lit(self.cut_strength) - strength))
+        odds = F.exp(F.greatest(F.lit(-500.0), F.lit(self.cut_strength) - strength(self.weights)))
         return 1 / (1 + odds * F.lit((1 - CUT) / CUT))
 
 
-def fit_strengths(good: np.ndarray, bad: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
+def preference_pairs(measured: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """Good-minus-bad FEATURES of pairs in which every row of ``measured`` (doc_id, quality 0 or 1,
+    FEATURES) meets ``PAIRS`` of the other kind, taken in turn from an order by the ids' hashes."""
+    placed = number_rows(
+        measured.withColumn("_order", F.xxhash64("doc_id")), ["_order", "doc_id"], "_place", ["quality"]
+    )
+    good, bad = (placed.where(F.col("quality") == kind) for kind in (1, 0))
+
+    def met(rows: DataFrame, others: DataFrame, n_others: int, sign: int) -> DataFrame:
+        turn = F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1)))
+        rows = rows.select("_place", F.struct(*FEATURES).alias("one"), turn.alias("_turn")).select(
+            "one", ((F.col("_place") * PAIRS + F.col("_turn")) % n_others + 1).alias("_place")
+        )
+        pairs = rows.join(others.select("_place", F.struct(*FEATURES).alias("other")), "_place")
+        return pairs.select(*[((F.col(f"one.{f}") - F.col(f"other.{f}")) * sign).alias(f) for f in FEATURES])
+
+    return met(good, bad, n_bad, 1).unionByName(met(bad, good, n_good, -1))
+
+
+def fit_strengths(gaps: DataFrame, ridge: float = 1e-4) -> np.ndarray:
     """Weights that minimise the logistic loss of good-minus-bad feature differences, by Newton's
-    method. Every document meets ``PAIRS`` of the other kind, drawn with a fixed seed."""
-    rng = np.random.default_rng(0)
-    of_good = np.repeat(good, PAIRS, 0) - bad[rng.integers(len(bad), size=PAIRS * len(good))]
-    of_bad = good[rng.integers(len(good), size=PAIRS * len(bad))] - np.repeat(bad, PAIRS, 0)
-    gaps = np.concatenate([of_good, of_bad])
-    weights = np.zeros(gaps.shape[1])
+    method. Each step adds up slope and curvature over all rows of ``gaps``, task by task."""
+    n = len(FEATURES)
+    weights = np.zeros(n)
     for _ in range(30):
-        upset = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        slope = gaps.T @ upset / len(gaps) - ridge * weights
-        curve = (gaps * (upset * (1 - upset))[:, None]).T @ gaps / len(gaps)
-        step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope)
-        weights += step
+
+        def sums(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + n + n * n)
+            for batch in batches:
+                x = batch.to_numpy(float)
+                upset = 1 / (1 + np.exp(np.clip(x @ weights, -500, 500)))
+                curve = (x * (upset * (1 - upset))[:, None]).T @ x
+                total += np.concatenate([[len(x)], x.T @ upset, curve.ravel()])
+            yield pd.DataFrame({"sums": [total]})
+
+        total = np.sum([r["sums"] for r in gaps.mapInPandas(sums, "sums array<double>").collect()], axis=0)
+        slope = total[1 : n + 1] / total[0] - ridge * weights
+        curve = total[n + 1 :].reshape(n, n) / total[0]
+        step = np.linalg.solve(curve + ridge * np.eye(n), slope)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit_ranking(
-    docs: DataFrame, labels: DataFrame, n_documents: int = TRAINING_DOCUMENTS
-) -> Ranking:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) of documents in ``docs``.
+def strength_at(strengths: DataFrame, n: int, share: float) -> float:
+    """The exact quantile ``share`` of the ``n`` values in column ``strength``, interpolated. The
+    documents' ids (``doc_id``) keep equal values from all being sorted by one task."""
+    place = (n - 1) * share
+    low = int(place)
+    near = number_rows(strengths, ["strength", "doc_id"], "_place").where(F.col("_place").isin(low + 1, low + 2))
+    found = [r["strength"] for r in near.orderBy("_place").collect()]
+    return found[0] + (place - low) * (found[-1] - found[0])
+
 
-    At most ``n_documents`` labelled documents are read, whatever the tables' size. Labels that
-    are null or contradict each other are left out. Without both kinds of labels all strengths
-    are 0 and every document scores just over the cut.
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) of documents in ``docs``.
+
+    Labels that are null or contradict each other are left out. Without both kinds of labels all
+    strengths are 0 and every document scores just over the cut.
     """
     clear = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
         .where("quality = most")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_documents)
         .select(F.col("doc_id").alias("labelled"), "quality")
     )
-    chosen = docs.select("doc_id", "text").join(
-        F.broadcast(clear), F.col("doc_id") == F.col("labelled")
-    ).dropDuplicates(["doc_id"])
-    read = text_features(chosen).select("row.quality", *FEATURES).toPandas()
-    good = read.loc[read["quality"] == 1, list(FEATURES)].to_numpy(float)
-    bad = read.loc[read["quality"] == 0, list(FEATURES)].to_numpy(float)
-    if not len(good) or not len(bad):
+    chosen = docs.select("doc_id", "text").join(clear, F.col("doc_id") == F.col("labelled"))
+    measured = stored(
+        text_features(chosen).select("row.doc_id", "row.quality", *FEATURES).dropDuplicates(["doc_id"]),
+        "labelled_features",
+    )
+    count = {r["quality"]: r["count"] for r in measured.groupBy("quality").count().collect()}
+    n_good, n_bad = count.get(1, 0), count.get(0, 0)
+    if not n_good or not n_bad:
         return Ranking((0.0,) * len(FEATURES), -1e-6)
-    weights = fit_strengths(good, bad)
-    strengths = np.concatenate([good, bad]) @ weights
-    cut = np.quantile(strengths, len(bad) / len(strengths))
-    return Ranking(tuple(map(float, weights)), float(cut))
+    weights = tuple(map(float, fit_strengths(stored(preference_pairs(measured, n_good, n_bad), "preference_pairs"))))
+    strengths = measured.select("doc_id", strength(weights).alias("strength"))
+    return Ranking(weights, strength_at(strengths, n_good + n_bad, n_bad / (n_good + n_bad)))
 
 
 def in_fold(folds: int) -> Column:

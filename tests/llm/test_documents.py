@@ -81,6 +81,24 @@ def test_ranking_separates_held_out_labels(spark, small_dir):
     assert right.first()[0] > 0.95
 
 
+def test_ranking_learns_from_every_label(spark):
+    """Of 24,000 made-up texts a fifth are bad, and only they hold symbols, each in its own amount."""
+    rows = spark.range(24_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 5 != 0).cast("int").alias("quality"),
+        F.when(F.col("id") % 5 != 0, "some plain words").otherwise(
+            F.concat(F.lit("some # "), F.repeat(F.lit("words "), (F.col("id") % 97).cast("int") + 1))
+        ).alias("text"),
+    )
+    ranking = quality_ranking.fit_ranking(rows, rows.select("doc_id", "quality"))
+    table = quality_ranking.text_features(rows).select("row.quality", *quality_ranking.FEATURES).toPandas()
+    strengths = table[list(quality_ranking.FEATURES)].to_numpy(float) @ np.array(ranking.weights)
+    assert ranking.cut_strength == pytest.approx(np.quantile(strengths, 0.2), abs=1e-9)
+    pairs = quality_ranking.preference_pairs(
+        quality_ranking.text_features(rows).select("row.doc_id", "row.quality", *quality_ranking.FEATURES), 19_200, 4_800
+    )
+    assert pairs.count() == 24_000 * quality_ranking.PAIRS
+
+
 def test_ranking_without_labels_keeps_every_document(spark, odd_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     ranking = quality_ranking.fit_ranking(odd_documents, labels)
