@@ -19,7 +19,7 @@ from tallyhall.plans import shipments as S
 from tallyhall.plans.shipment_withdrawal import FILE_PARTITION
 from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import read_table
-from tallyhall.sources.warehouse import finish_partitions, replace_partitions, swap_partitions
+from tallyhall.sources.warehouse import Warehouse, finish_partitions, replace_partitions, swap_partitions
 
 PERSONAL = ["customer_email", "customer_fname", "customer_lname", "customer_password", "customer_street"]
 ACTIVE_SINCE = dt.datetime(2017, 1, 1)
@@ -35,6 +35,9 @@ def without_inactive(bronze: DataFrame, since: dt.datetime) -> DataFrame:
     active = bronze.where(parse_us_datetime("order_date") >= F.lit(since).cast("timestamp_ntz")).select(
         F.col("customer_id").alias("_active")
     ).distinct()
+    # Stored first: a join right on top of the distinct step shares its shuffle, and then Spark can't
+    # split up a customer with very many rows.
+    active = Warehouse(bronze.sparkSession, new_run_dir(bronze.sparkSession, "erasure")).replace(active, "scratch", "active")
     tagged = bronze.join(active, F.col("customer_id") == F.col("_active"), "left")
     held = reduce(or_, [F.col(c).isNotNull() for c in PERSONAL])
     return tagged.withColumn("_erased", F.col("_active").isNull() & held).withColumns(

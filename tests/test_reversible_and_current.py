@@ -169,6 +169,30 @@ def test_figures_follow_every_load(spark, data_root, at_once):
     feed.unpersist()
 
 
+def test_a_customer_with_most_rows_is_split_over_tasks(spark):
+    """Made-up rows, most of them of customer 1, joined by shuffling as large tables are."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    bronze = spark.range(0, 40_000, numPartitions=8).select(
+        F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("customer_id"),
+        F.lit("5/1/2018 10:00").alias("order_date"),
+        *[F.sha2(F.concat(F.lit(c), F.col("id")), 256).alias(c) for c in customer_erasure.PERSONAL],
+    )
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = customer_erasure.without_inactive(bronze, dt.datetime(2017, 1, 1))
+        tasks = rows.where("customer_id = 1 AND NOT _erased").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 36_000
+
+
 def test_no_file_keeps_an_erased_value(spark, tmp_path):
     """Made-up customers: one who still orders, one who stopped, and a row without a customer."""
     rows = [("a.csv", 1, "5/1/2017 1:00", "ann@x.test"), ("b.csv", 1, "5/1/2015 1:00", "ann@x.test"),
