@@ -253,6 +253,23 @@ def test_stream_keeps_split_and_late_loads(spark, small_dir, tmp_path):
     assert sink.bronze().count() == feed.count()
 
 
+def test_a_stream_in_order_reads_no_earlier_loads(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/shipment_feed.parquet").where("_ingested_at < '2015-05-01'").cache()
+    first, second, third = load_times(feed)
+    sink = SilverStream(spark, str(tmp_path / "state"))
+    for i, t in enumerate((first, third)):
+        sink.process(feed.where(F.col("_ingested_at") == t), i)
+    before = {r[0] for r in sink.versions(1).select("_ingested_at").distinct().collect()}
+    # Without the first load's files, the next batch still comes to the same result.
+    spark.read.parquet(f"{tmp_path}/state/bronze/_batch=0").limit(0).write.mode("overwrite").parquet(
+        f"{tmp_path}/state/bronze/_batch=0"
+    )
+    sink.process(feed.where(F.col("_ingested_at") == second), 2)
+    assert before == {third}
+    expected = Counter(tuple(r) for r in shipments.build_silver(feed).collect())
+    assert Counter(tuple(r) for r in sink.silver().collect()) == expected
+
+
 def test_a_merge_stopped_with_a_month_gone_ends_complete(spark, small_dir, tmp_path):
     feed = spark.read.parquet(f"{small_dir}/shipment_feed.parquet").where("_ingested_at < '2015-08-01'").cache()
     loads = load_times(feed)
