@@ -154,11 +154,16 @@ def strength_at(strengths: DataFrame, n: int, share: float) -> float:
     return found[0] + (place - low) * (found[-1] - found[0])
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Learn from all ``labels`` (doc_id, quality 0 or 1) of documents in ``docs``.
+def document_features(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the FEATURES of every document."""
+    return text_features(docs.select("doc_id", "text")).select("row.doc_id", *FEATURES)
+
+
+def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """``features`` with the ``quality`` that ``labels`` give, one row per labelled document.
 
-    Labels that are null or contradict each other are left out. Without both kinds of labels all
-    strengths are 0 and every document scores just over the cut.
+    Labels meet the features, not the texts, so no text is shuffled. Labels that are null or
+    contradict each other are left out.
     """
     clear = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -166,11 +171,21 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
         .where("quality = most")
         .select(F.col("doc_id").alias("labelled"), "quality")
     )
-    chosen = docs.select("doc_id", "text").join(clear, F.col("doc_id") == F.col("labelled"))
-    measured = stored(
-        text_features(chosen).select("row.doc_id", "row.quality", *FEATURES).dropDuplicates(["doc_id"]),
-        "labelled_features",
-    )
+    chosen = features.join(clear, F.col("doc_id") == F.col("labelled"))
+    return chosen.select("doc_id", "quality", *FEATURES).dropDuplicates(["doc_id"])
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) of documents in ``docs``."""
+    return fit_features(document_features(docs), labels)
+
+
+def fit_features(features: DataFrame, labels: DataFrame) -> Ranking:
+    """``fit_ranking`` for documents whose ``document_features`` are at hand.
+
+    Without both kinds of labels all strengths are 0 and every document scores just over the cut.
+    """
+    measured = stored(labelled_features(features, labels), "labelled_features")
     count = {r["quality"]: r["count"] for r in measured.groupBy("quality").count().collect()}
     n_good, n_bad = count.get(1, 0), count.get(0, 0)
     if not n_good or not n_bad:
@@ -194,10 +209,10 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score and verdict of every document, learned from four fifths of the labels."""
     docs = read_table(spark, source_dir, "documents")
     labels = read_table(spark, source_dir, "labels").where(~in_fold(5))
-    ranking = fit_ranking(docs, labels)
+    features = stored(document_features(docs), "document_features")
+    ranking = fit_features(features, labels)
     return (
-        text_features(docs.select("doc_id", "text"))
-        .select(F.col("row.doc_id").alias("doc_id"), ranking.score().alias("score"))
+        features.select("doc_id", ranking.score().alias("score"))
         .select("doc_id", in_fold(5).alias("held_out"), "score",
                 (F.col("score") >= CUT).cast("int").alias("predicted"))
     )

@@ -99,6 +99,15 @@ def test_ranking_learns_from_every_label(spark):
     assert pairs.count() == 24_000 * quality_ranking.PAIRS
 
 
+def test_ranking_shuffles_no_texts(spark, odd_documents, capsys):
+    labels = odd_documents.select("doc_id", F.lit(1).alias("quality"))
+    features = quality_ranking.document_features(odd_documents)
+    quality_ranking.labelled_features(features.hint("merge"), labels).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("capitals#" in columns for columns in shuffled)
+    assert not any(re.search(r"\b(text|t)#", columns) for columns in shuffled)
+
+
 def test_ranking_without_labels_keeps_every_document(spark, odd_documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     ranking = quality_ranking.fit_ranking(odd_documents, labels)
