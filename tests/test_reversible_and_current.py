@@ -23,7 +23,7 @@ from tallyhall.plans import (
 from tallyhall.plans import shipment_loads as L
 from tallyhall.plans import shipments as S
 from tallyhall.plans.shipment_withdrawal import FAULTY_FILE, ReversibleShipments
-from tallyhall.session import new_run_dir
+from tallyhall.session import freeze, new_run_dir
 from tallyhall.sources.tables import read_table
 
 SILVER = (
@@ -169,6 +169,22 @@ def test_figures_follow_every_load(spark, data_root, at_once):
     feed.unpersist()
 
 
+def test_figures_are_merged_in_small_tasks(spark, data_root, monkeypatch):
+    size = "spark.sql.files.maxPartitionBytes"
+    before, during = spark.conf.get(size), []
+
+    def watched(df):
+        during.append(spark.conf.get(size))
+        return freeze(df)
+
+    for module in (monthly_figures, L):
+        monkeypatch.setattr(module, "freeze", watched)
+    feed = read_table(spark, f"{data_root}/odd", "shipment_feed")
+    figures = monthly_figures.MonthlyFigures(spark, new_run_dir(spark, "test-figures"))
+    figures.apply(feed.where(F.col("_ingested_at") == F.lit(L.load_times(feed)[0])))
+    assert during == ["16m"] * 3 and spark.conf.get(size) == before
+
+
 def test_a_customer_with_most_rows_is_split_over_tasks(spark):
     """Made-up rows, most of them of customer 1, joined by shuffling as large tables are."""
     settings = {
