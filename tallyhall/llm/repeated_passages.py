@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.storage import stored
+from tallyhall.llm.storage import stored, where_measured
 from tallyhall.sources.tables import read_table
 
 WINDOW = 100
@@ -323,9 +323,13 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     found = _with_text(_texts(docs, row).drop("text"), _spans(runs), "left")
     touched = F.col("spans").isNotNull()
     text = F.col("row.text").cast("string").cast("binary")
-    left = found.select(
-        "row", touched.alias("touched"), F.when(touched, cut(F.when(touched, text), "spans")).alias("left")
-    ).where(~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    # A filter that repeats ``cut`` would take a second Python worker for each task.
+    left = where_measured(
+        found.select(
+            "row", touched.alias("touched"), F.when(touched, cut(F.when(touched, text), "spans")).alias("left")
+        ),
+        ~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]"),
+    )
     new = {"text": F.when(F.col("touched"), F.col("left")).otherwise(F.col("row.text"))}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(

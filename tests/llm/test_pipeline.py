@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
 import zlib
 from struct import pack
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhall.llm import repeated_passages
+from tallyhall.llm.storage import stored
 
 PASSAGE = (
     "Visitors may borrow up to four books for three weeks, unless another reader has already "
@@ -46,3 +49,24 @@ def test_stages_keep_each_text_once_and_pack_what_is_left(spark, tmp_path, token
     assert {r.doc_id: (r.length, r.ids_crc32) for r in placed} == want
     assert len({r.sequence_id for r in placed}) == 1
     assert [r.offset for r in placed] == [0, placed[0].length, placed[0].length + placed[1].length]
+
+
+def test_passages_are_cut_out_once(spark, capsys):
+    docs = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE + sentence(0, 30))], "doc_id long, text string")
+    repeated_passages.keep_first_passages(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).repartition(4, "id"), "shuffled")
+    for _ in range(50):  # executors delete them a moment later
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 1000
