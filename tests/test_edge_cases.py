@@ -223,6 +223,32 @@ def test_replacing_partitions_clears_emptied_ones_and_keeps_the_rest(spark, tmp_
     assert sorted((r["k"], r["v"]) for r in spark.read.parquet(path).collect()) == [("a", 1), ("c", 30)]
 
 
+def test_replacing_partitions_computes_each_row_once(spark, tmp_path):
+    from tallyhall.sources.warehouse import replace_partitions
+    computed = spark.sparkContext.accumulator(0)
+
+    def part(i):
+        computed.add(1)
+        return i % 2
+
+    rows = spark.range(4).select("id", F.udf(part, "int")("id").alias("part"))
+    replace_partitions(rows, str(tmp_path / "parts"), "part", [0, 1])
+    assert computed.value == 4
+    assert spark.read.parquet(str(tmp_path / "parts")).count() == 4
+
+
+def test_silver_upsert_is_the_same_for_more_items_than_are_broadcast(spark, tmp_path, monkeypatch):
+    from tallyhall.plans import shipment_loads
+    monkeypatch.setattr(shipment_loads, "BROADCAST_ITEMS", 0)
+    path = str(tmp_path / "silver")
+    shipment_loads.upsert_silver_months(spark, path, feed_rows(spark, [item(1), item(2)]))
+    shipment_loads.upsert_silver_months(
+        spark, path, feed_rows(spark, [item(1, order="4/5/2018 10:00", ship="4/6/2018 10:00", load=LOAD2)])
+    )
+    rows = sorted((r["order_item_id"], r["order_month"].month) for r in spark.read.parquet(path).collect())
+    assert rows == [(1, 4), (2, 1)]
+
+
 def test_silver_upsert_in_place_moves_and_removes_items(spark, tmp_path):
     from tallyhall.plans import shipment_loads
     path = str(tmp_path / "silver")
